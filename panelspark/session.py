@@ -36,3 +36,14 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder unique to this run of a job, for outputs that must not collide."""
     return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a result's lineage: write it under the checkpoint folder and read it back.
+
+    Use it where a small result feeds several branches of one job, so its
+    inputs are read once, and where a retry after a lost executor should not
+    recompute a long plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -71,13 +71,22 @@ def assert_same_rows(df: DataFrame, sql: str, root: str, ordered: bool = False)
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for g, w in zip(got, want):
-        assert len(g) == len(w)
-        if g != w and not ordered:
-            missing = [r for r in want if r not in got][:3]
-            extra = [r for r in got if r not in want][:3]
-            assert False, f"missing {missing}; unexpected {extra}"
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (g, w)
-            else:
-                assert a == b, (g, w)
+        if not _close(g, w):
+            missing = [r for r in want if not any(_close(r, x) for x in got)][:3]
+            extra = [r for r in got if not any(_close(r, x) for x in want)][:3]
+            assert False, f"first difference {g} != {w}; missing {missing}; unexpected {extra}"
+
+
+def _close(g: tuple, w: tuple) -> bool:
+    if len(g) != len(w):
+        return False
+    for a, b in zip(g, w):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif isinstance(a, tuple) and isinstance(b, tuple):
+            if not _close(a, b):
+                return False
+        elif a != b:
+            return False
+    return True
