@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark import vocabulary as V
 from panelspark.operators import geo as G
-from panelspark.session import job_dir
+from panelspark.session import job_dir, materialize
 from panelspark.sources.documents import latest_records, nested_json_scan as scan_documents
 from panelspark.sources.geojson import geojson_scan as scan_features
 from panelspark.sources.geojson import geojson_sink as write_collections
@@ -150,7 +150,8 @@ def choropleth_all_layers(spark: SparkSession, root: str) -> DataFrame:
     gathered into one array by a scalar subquery and exploded per feature;
     values arrive by an equi-join on (measure, period, name).
     """
-    mapped = G.map_entities(current_records(spark, root), read_map_ignore(spark, root))
+    # Both the peaks and the values read the current records: parse the bodies once.
+    mapped = materialize(G.map_entities(current_records(spark, root), read_map_ignore(spark, root)))
     values = G.all_measure_slices(mapped)
     scales = G.slice_scale(values, ["measure", "period"])
     layer_list = scales.select(F.collect_list(F.struct("measure", "period", "peak", "unit", "divisor", "scale")))
