@@ -64,7 +64,9 @@ def harmonise_panel(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     out = out or f"{job_dir(spark, 'harmonise_panel')}/merged_panel"
     panel = merged_panel(spark, root)
-    panel.write.mode("overwrite").partitionBy(V.PERIOD).parquet(out)
+    # Cluster rows by year before the partitioned write: each year's folder then
+    # gets files from one task instead of a small file from every task.
+    panel.repartition(V.PERIOD).write.mode("overwrite").partitionBy(V.PERIOD).parquet(out)
     return read_merged_panel(spark, out)
 
 
