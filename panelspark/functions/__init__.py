@@ -10,6 +10,7 @@ from panelspark.functions.parsing import (
     is_integer_text,
     parse_decimal,
     parse_period,
+    period_of,
     strip_space,
 )
 from panelspark.functions.text import name_normal_form, title_case
@@ -24,7 +25,7 @@ from panelspark.functions.mapping import (
 
 __all__ = [
     "clean_double", "is_decimal_text", "is_integer_text", "parse_decimal",
-    "parse_period", "strip_space", "name_normal_form", "title_case",
+    "parse_period", "period_of", "strip_space", "name_normal_form", "title_case",
     "extrusion_height", "magnitude_unit", "scale_factor", "set_property",
     "value_label", "zero_fill",
 ]

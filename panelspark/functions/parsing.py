@@ -50,3 +50,8 @@ def parse_decimal(c: Column | str) -> Column:
 def clean_double(c: Column | str) -> Column:
     """A double with NaN read as null, so sums skip it as they skip nulls."""
     return F.nanvl(_col(c), F.lit(None).cast("double"))
+
+
+def period_of(date: Column | str) -> Column:
+    """Calendar year of a date or timestamp, as int."""
+    return F.year(_col(date)).cast("int")

@@ -47,6 +47,17 @@ def measure_slice(spark: SparkSession, root: str, measure: str = DEFAULT_MEASURE
     return _slice(spark, root, measure, period)
 
 
+def lookup_by_name(spark: SparkSession, root: str, name: str = "global total",
+                   period: int = DEFAULT_PERIOD) -> DataFrame:
+    """The current records of one period for an entity name typed in any letter case."""
+    return G.lookup_by_name(current_records(spark, root, period), period, name)
+
+
+def flatten_records(spark: SparkSession, root: str) -> DataFrame:
+    """Current records of every period as a typed wide table, one row per period and entity."""
+    return G.flatten_records(current_records(spark, root))
+
+
 def period_entity_matrix(spark: SparkSession, root: str, measure: str | None = DEFAULT_MEASURE) -> DataFrame:
     """Periods down, entities across; a cell is one measure of the current record.
 
@@ -244,5 +255,11 @@ GEOJSON_SCAN_SQL = (
     "COALESCE(json_extract(feature, '$.bbox') IS NOT NULL AND json_type(json_extract(feature, '$.bbox')) <> 'NULL', false) AS has_bbox "
     "FROM boundary_features"
 )
+FLATTEN_RECORDS_SQL = (
+    RECORDS_SQL + "SELECT period, entity, map_extract_value(record, 'Code') AS code, "
+    + ", ".join(f"{_num(f'map_extract_value(record, {chr(39)}{m}{chr(39)})')} AS {V.column_name_of(m)}"
+                for m in V.CAUSE_EXPORT_NAMES)
+    + " FROM cur"
+)
 GEOJSON_SINK_SQL = (f"SELECT layer, COUNT(*) AS features, SUM(COALESCE({_POSITIONS}, 0)) AS positions "
                     "FROM boundary_features GROUP BY layer")

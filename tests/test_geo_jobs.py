@@ -67,3 +67,15 @@ def test_enrichment_sets_only_the_property(spark, sf001, tmp_path):
         assert rest == {k: v for k, v in original["properties"].items() if k != J.DEFAULT_MEASURE}
         assert {k: v for k, v in got.items() if k != "properties"} == \
             {k: v for k, v in original.items() if k != "properties"}
+
+
+def test_flatten_records_matches_sql(spark, sf001):
+    assert_same_rows(J.flatten_records(spark, sf001), J.FLATTEN_RECORDS_SQL, sf001)
+
+
+def test_lookup_by_name_ignores_letter_case(spark, sf001):
+    current = J.current_records(spark, sf001, J.DEFAULT_PERIOD)
+    some = current.select("entity").orderBy("entity").first().entity
+    for typed in (some, some.lower(), some.upper()):
+        got = J.lookup_by_name(spark, sf001, name=typed).collect()
+        assert [r.entity for r in got] == [some]
