@@ -15,7 +15,7 @@ from panelspark.operators import daily as D
 from panelspark.operators import panel as P
 from panelspark.operators import validation as Q
 from panelspark.plans.sql_parts import decimal_sql, period_sql, quoted, trimmed
-from panelspark.session import job_dir
+from panelspark.session import run_dir
 from panelspark.sources.tables import read_annual_causes, read_daily_reports, read_entity_list
 
 QUARANTINE_SCHEMA = T.StructType(V.DAILY_SCHEMA.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
@@ -30,7 +30,7 @@ def daily_feed_validation(spark: SparkSession, root: str, out: str | None = None
     single scan of the feed, and `rule_counts` with failing rows per rule.
     Returns the quarantined rows with their reasons.
     """
-    out = out or job_dir(spark, "daily_feed_validation")
+    out = out or run_dir(spark, "daily_feed_validation")
     checked = D.validate_daily(read_daily_reports(spark, root))
     outcome = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
@@ -45,7 +45,7 @@ def annual_panel_validation(spark: SparkSession, root: str, out: str | None = No
     Writes `clean` (passing rows, cast), `quarantine` (location, code and year
     as stored, with reasons) and `rule_counts`.  Returns the quarantined rows.
     """
-    out = out or job_dir(spark, "annual_panel_validation")
+    out = out or run_dir(spark, "annual_panel_validation")
     checked = Q.validate_annual(read_annual_causes(spark, root))
     failing = F.size("reasons") > 0
     P.cast_annual(checked.where(~failing)).write.mode("overwrite").parquet(f"{out}/clean")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark import vocabulary as V
 from panelspark.operators import geo as G
-from panelspark.session import job_dir, materialize
+from panelspark.session import materialize, run_dir
 from panelspark.sources.documents import latest_records, nested_json_scan as scan_documents
 from panelspark.sources.geojson import geojson_scan as scan_features
 from panelspark.sources.geojson import geojson_sink as write_collections
@@ -81,7 +81,7 @@ def geojson_scan(spark: SparkSession, root: str, out: str | None = None) -> Data
     Features whose text does not parse are kept with null fields and also
     written to `rejects`, so they are reported rather than dropped.
     """
-    out = out or job_dir(spark, "geojson_scan")
+    out = out or run_dir(spark, "geojson_scan")
     scanned = scan_features(read_boundary_features(spark, root))
     (scanned.where(~F.col("parse_ok")).select("feature_id", "layer", "feature")
      .write.mode("overwrite").parquet(f"{out}/rejects"))
@@ -90,7 +90,7 @@ def geojson_scan(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def geojson_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one FeatureCollection per layer, features in id order; report counts per layer."""
-    out = out or f"{job_dir(spark, 'geojson_sink')}/collections"
+    out = out or f"{run_dir(spark, 'geojson_sink')}/collections"
     scanned = scan_features(read_boundary_features(spark, root)).where(F.col("parse_ok"))
     write_collections(scanned.withColumn("json", F.to_json("parsed")), out, "layer", "feature_id")
     return (scanned.groupBy("layer")
@@ -116,7 +116,7 @@ def feature_enrichment(spark: SparkSession, root: str, measure: str = DEFAULT_ME
     Writes all features as one FeatureCollection with the property set and
     everything else unchanged; returns (feature_id, NAME, value, matched).
     """
-    out = out or f"{job_dir(spark, 'feature_enrichment')}/collection"
+    out = out or f"{run_dir(spark, 'feature_enrichment')}/collection"
     enriched = G.feature_values(_features(spark, root), _slice(spark, root, measure, period))
     written = enriched.where(F.col("parsed").isNotNull()).withColumn(
         "json", with_property(F.col("parsed"), measure, F.col("value")))
@@ -139,7 +139,7 @@ def choropleth_layer(spark: SparkSession, root: str, measure: str = DEFAULT_MEAS
     one-row scalar subquery.  Polar features are not drawn.  Writes the
     layer as GeoJSON with the cause set as a property.
     """
-    out = out or f"{job_dir(spark, 'choropleth_layer')}/layer"
+    out = out or f"{run_dir(spark, 'choropleth_layer')}/layer"
     mapped = G.map_entities(current_records(spark, root, period), read_map_ignore(spark, root))
     values = G.measure_slice(mapped, measure)
     scale = G.slice_scale(values)

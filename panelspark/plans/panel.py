@@ -19,7 +19,7 @@ from panelspark.operators import panel as P
 from panelspark.plans.sql_parts import (
     ANNUAL_CAST_SQL, CAUSE_LIST, MEASURE_LIST, PANEL_CTE, period_sql, quoted, sums, unpivot_sql,
 )
-from panelspark.session import job_dir
+from panelspark.session import run_dir
 from panelspark.sources.csv import csv_scan_inferred, csv_sink
 from panelspark.sources.tables import read_annual_causes, read_area_groups, read_daily_reports
 
@@ -62,7 +62,7 @@ def harmonise_panel(spark: SparkSession, root: str, out: str | None = None) -> D
     before stacking.  The write replaces the whole table, so a rerun after a
     stop gives the same table.  Returns the stored table.
     """
-    out = out or f"{job_dir(spark, 'harmonise_panel')}/merged_panel"
+    out = out or f"{run_dir(spark, 'harmonise_panel')}/merged_panel"
     panel = merged_panel(spark, root)
     # Cluster rows by year before the partitioned write: each year's folder then
     # gets files from one task instead of a small file from every task.
@@ -78,7 +78,7 @@ def read_merged_panel(spark: SparkSession, path: str) -> DataFrame:
 
 def merged_panel_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the merged panel as `;`-separated CSV parts with a header, read back typed."""
-    out = out or f"{job_dir(spark, 'merged_panel_csv_export')}/merged_panel_csv"
+    out = out or f"{run_dir(spark, 'merged_panel_csv_export')}/merged_panel_csv"
     csv_sink(merged_panel(spark, root), out, sep=";")
     return csv_scan_inferred(spark, out, sep=";", schema=V.PANEL_SCHEMA)
 

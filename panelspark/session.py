@@ -28,14 +28,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder for one job's tables, so a rerun overwrites its own output."""
-    return f"{checkpoint_root(spark)}/panelspark/{job}"
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A folder unique to this run of a job, for outputs that must not collide."""
-    return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
+    """A new folder for one run of a job under the checkpoint folder.
+
+    Jobs write their default outputs here, so a run never replaces files it
+    did not make; pass an explicit output path to keep a table in one place.
+    """
+    return f"{checkpoint_root(spark)}/panelspark/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
