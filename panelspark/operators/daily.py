@@ -108,3 +108,31 @@ def late_rows(daily: DataFrame, max_delay_days: int = 30) -> Column:
     """True when a row was published more than `max_delay_days` after its day began (UTC)."""
     delay = F.unix_micros(F.col("last_updated")) - F.unix_date(F.col("date_")).cast("long") * 86_400_000_000
     return delay > F.lit(max_delay_days * 86_400_000_000)
+
+
+def revision_history(daily: DataFrame) -> DataFrame:
+    """Location-days published more than once: first and current deaths and the delay between.
+
+    publications counts distinct publication times (exact repeats share
+    one); the first version is the earliest publication (ties: smaller
+    deaths, NaN and null lowest) and the current one follows the current-row
+    rule.  Both are struct extremes of one grouped aggregate, partial per task.
+    """
+    has_value = F.col("new_deaths").isNotNull() & ~F.isnan(F.col("new_deaths"))
+    d = F.when(has_value, F.col("new_deaths"))
+    per_time = (daily.where(F.col("date_").isNotNull())
+                .groupBy("location", "date_", "last_updated")
+                .agg(F.max(F.struct(has_value.alias("_has"), d.alias("_d"))).alias("_hi"),
+                     F.min(F.struct(has_value.alias("_has"), d.alias("_d"))).alias("_lo")))
+    per_day = (per_time.groupBy("location", "date_")
+               .agg(F.count(F.lit(1)).alias("publications"),
+                    F.min(F.struct("last_updated", "_lo")).alias("_first"),
+                    F.max(F.struct("last_updated", "_hi")).alias("_current")))
+    first_t, cur_t = F.col("_first.last_updated"), F.col("_current.last_updated")
+    return (per_day.where(F.col("publications") >= 2)
+            .select("location", "date_", F.col("publications").cast("long").alias("publications"),
+                    F.col("_first._lo._d").alias("first_deaths"),
+                    F.col("_current._hi._d").alias("current_deaths"),
+                    (F.col("_current._hi._d") - F.col("_first._lo._d")).alias("change"),
+                    first_t.alias("first_published"), cur_t.alias("current_published"),
+                    ((F.unix_micros(cur_t) - F.unix_micros(first_t)) / 86_400_000_000).alias("revision_days")))

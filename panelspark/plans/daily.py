@@ -75,6 +75,11 @@ def latest_daily_revisions(spark: SparkSession, root: str) -> DataFrame:
     return D.current_revisions(read_daily_reports(spark, root))
 
 
+def daily_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Location-days re-published with other numbers: how the deaths changed and how late."""
+    return D.revision_history(read_daily_reports(spark, root))
+
+
 def daily_monthly_series(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free monthly death series per location from the current rows, 2020 to 2024."""
     return D.monthly_series(D.current_revisions(read_daily_reports(spark, root)))
@@ -165,6 +170,20 @@ DAILY_MONTHLY_SERIES_SQL = (
     "SELECT spine.location, spine.period, COALESCE(s.deaths, 0) AS deaths FROM spine "
     "LEFT JOIN s ON s.location = spine.location AND s.period = spine.period"
 )
+DAILY_REVISION_HISTORY_SQL = (
+    "WITH t AS (SELECT location, date_, last_updated, "
+    f"max(CASE WHEN {_HAS} THEN new_deaths END) AS hi, bool_or({_HAS}) AS has_hi, "
+    f"CASE WHEN bool_and({_HAS}) THEN min(CASE WHEN {_HAS} THEN new_deaths END) END AS lo "
+    "FROM daily_reports WHERE date_ IS NOT NULL GROUP BY 1, 2, 3), "
+    "f AS (SELECT *, row_number() OVER (PARTITION BY location, date_ ORDER BY last_updated) AS rf, "
+    "row_number() OVER (PARTITION BY location, date_ ORDER BY last_updated DESC) AS rc, "
+    "COUNT(*) OVER (PARTITION BY location, date_) AS n FROM t) "
+    "SELECT a.location, a.date_, a.n AS publications, a.lo AS first_deaths, b.hi AS current_deaths, "
+    "b.hi - a.lo AS change, a.last_updated AS first_published, b.last_updated AS current_published, "
+    "(epoch_us(b.last_updated) - epoch_us(a.last_updated)) / 86400000000 AS revision_days "
+    "FROM f a JOIN f b ON a.location = b.location AND a.date_ = b.date_ AND a.rf = 1 AND b.rc = 1 "
+    "WHERE a.n >= 2"
+)
 DAILY_YEAR_ROLLUP_SQL = (
     "SELECT CAST(year(date_) AS INTEGER) AS Year, location, "
     "SUM(CASE WHEN isnan(new_deaths) THEN NULL ELSE new_deaths END) AS covid_death "

@@ -72,10 +72,13 @@ def trend_stationarity_report(spark: SparkSession, root: str) -> DataFrame:
     adf = ST.adf_test(series, keys)
     lb = ST.portmanteau(series, keys, (6, 12), "ljung_box")
     bp = ST.portmanteau(series, keys, (6, 12), "box_pierce")
-    wide = lambda d, p: (d.groupBy("measure").pivot("lag", [6, 12])
-                         .agg(F.first("stat").alias("stat"), F.first("pvalue").alias("pvalue"))
-                         .select("measure", *[F.col(f"{h}_{c}").alias(f"{p}_{c}_{h}")
-                                              for h in (6, 12) for c in ("stat", "pvalue")]))
+
+    def wide(tests: DataFrame, prefix: str) -> DataFrame:
+        return (tests.groupBy("measure").pivot("lag", [6, 12])
+                .agg(F.first("stat").alias("stat"), F.first("pvalue").alias("pvalue"))
+                .select("measure", *[F.col(f"{h}_{c}").alias(f"{prefix}_{c}_{h}")
+                                     for h in (6, 12) for c in ("stat", "pvalue")]))
+
     acfs = (ST.acf(series, keys).groupBy("measure")
             .agg(F.array_sort(F.collect_list(F.struct("lag", "acf", "band"))).alias("acf")))
     return (series.select("measure", "first_year", "last_year", F.size("y").alias("n"))

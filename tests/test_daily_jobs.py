@@ -12,6 +12,7 @@ from tests.oracle import assert_same_rows, duckdb_result
 CASES = [
     (J.daily_feed_validation, J.DAILY_FEED_VALIDATION_SQL),
     (J.latest_daily_revisions, J.LATEST_DAILY_REVISIONS_SQL),
+    (J.daily_revision_history, J.DAILY_REVISION_HISTORY_SQL),
     (J.daily_monthly_series, J.DAILY_MONTHLY_SERIES_SQL),
     (J.daily_year_rollup, J.DAILY_YEAR_ROLLUP_SQL),
     (J.location_year_coverage, J.LOCATION_YEAR_COVERAGE_SQL),
