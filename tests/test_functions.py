@@ -36,6 +36,7 @@ def _python_title(s: str) -> str:
 
 
 def test_title_case_examples_and_laws(spark):
+    # Made-up names for the test.
     names = ["kalo-dabu", "baba d'bibeba", "GUINEA-BISSAU", "  two  spaces ", "côte d'ivoire",
              "", "123abc", "o'neil-smith (north)", "Biba d'Bunere"]
     got = _one(spark, [(n,) for n in names], "n string", title_case("n"))
@@ -48,6 +49,7 @@ def test_title_case_examples_and_laws(spark):
 
 
 def test_name_normal_form(spark):
+    # A made-up name, once with decomposed accents and doubled spaces.
     decomposed = unicodedata.normalize("NFD", "Côte  d'Ivoire ")
     got = _one(spark, [(decomposed,), ("CÔTE D'IVOIRE",)], "n string", name_normal_form("n"))
     assert got == ["côte d'ivoire", "côte d'ivoire"]
