@@ -76,3 +76,20 @@ LATE_SQL = (
     "WHERE date_ IS NOT NULL AND epoch_us(last_updated) - epoch_us(CAST(date_ AS TIMESTAMP)) "
     "<= 30 * 86400000000 GROUP BY 1, 2"
 )
+
+
+def test_streams_resume_with_new_files_after_a_stop(spark, sf001, tmp_path):
+    daily = spark.read.parquet(f"{sf001}/daily_reports.parquet")
+    cut = daily.selectExpr("percentile_approx(last_updated, 0.5) AS t").first().t
+    landing = str(tmp_path / "landing")
+    daily.where(F.col("last_updated") <= F.lit(cut)).repartition(2).write.parquet(f"{landing}/part1")
+    rollup, current = str(tmp_path / "rollup"), str(tmp_path / "current")
+    source = f"{landing}/*"
+    S.stream_year_rollup(spark, source, rollup)
+    S.stream_latest_revisions(spark, source, current)
+    # The rest of the feed lands while the jobs are stopped; restarting picks up only the new files.
+    daily.where(F.col("last_updated") > F.lit(cut)).repartition(2).write.parquet(f"{landing}/part2")
+    totals = S.stream_year_rollup(spark, source, rollup)
+    latest = S.stream_latest_revisions(spark, source, current)
+    assert_same_rows(totals, daily_jobs.DAILY_YEAR_ROLLUP_SQL, sf001)
+    assert_same_rows(latest, daily_jobs.LATEST_DAILY_REVISIONS_SQL, sf001)
