@@ -7,8 +7,9 @@ restarted job resumes where it stopped: Spark replays an unfinished batch
 with the same files and the sinks below accept a replay without counting it
 twice.
 
-* Running totals use Spark's state store (`complete` output), the state
-  being one total per (year, location) however many rows arrive.
+* Running totals use Spark's state store, the state being one total per
+  (year, location) however many rows arrive; each micro-batch's changed
+  totals replace their rows in a keyed table.
 * Row outputs (clean, quarantined) use the Parquet file sink, whose commit
   log makes them exactly-once.
 * The current-row table is merged per micro-batch: a maximum is idempotent,
@@ -41,21 +42,63 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# ---------------------------------------------------------------- keyed tables
+
+KEYED_BUCKETS = 16
+
+
+def _stored(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # first batch: the table does not exist yet
+
+
+def _bucket(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def merge_replace(spark: SparkSession, table: str, rows: DataFrame, keys: list[str],
+                  buckets: int = KEYED_BUCKETS) -> None:
+    """Replace the stored rows of the keys in `rows` (null keys match null) and add new keys.
+
+    The table is partitioned by a hash bucket of the key; only the buckets
+    the rows touch are read and rewritten (dynamic partition overwrite), after
+    a checkpoint so the rewrite never reads the files it replaces.  Writing
+    the same rows again leaves the table as it was.
+    """
+    rows = rows.withColumn("bucket", _bucket(keys, buckets))
+    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    stored = _stored(spark, table)
+    merged = rows
+    if stored is not None:
+        kept = stored.where(F.col("bucket").isin(touched)).alias("s").join(
+            rows.alias("r"), [F.col(f"s.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys], "left_anti")
+        merged = kept.unionByName(rows)
+    (materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table))
+
+
 # ---------------------------------------------------------------- yearly totals
 
 def stream_year_rollup(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Maintain yearly death totals per location while the feed streams in.
 
-    Totals are running sums in the state store; after every micro-batch the
-    complete result replaces the `totals` table.  Returns the table.
+    Totals are running sums in the state store; every micro-batch emits the
+    groups it changed (`update` output), which replace their rows in the
+    keyed `totals` table.  Returns the table.
     """
     totals = D.year_rollup(read_feed_stream(spark, landing, files_per_batch))
     table = f"{out}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        merge_replace(spark, table, batch, ["Year", "location"])
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint")
+    _run(totals.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
     return spark.read.parquet(table).select("Year", "location", V.COVID_DEATH)
 
 
@@ -79,9 +122,9 @@ def stream_late_reports(spark: SparkSession, landing: str, out: str, max_delay_d
     table = f"{out}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        merge_replace(spark, table, batch, ["Year", "location"])
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint_totals")
+    _run(totals.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint_totals")
     return spark.read.parquet(table).select("Year", "location", V.COVID_DEATH)
 
 
@@ -103,33 +146,24 @@ def stream_daily_validation(spark: SparkSession, landing: str, out: str, files_p
 
 # ---------------------------------------------------------------- current revisions
 
-KEYED_BUCKETS = 16
-
-
 def merge_current(spark: SparkSession, table: str, batch: DataFrame, buckets: int = KEYED_BUCKETS) -> None:
     """Merge feed rows into the keyed table of current rows per (location, day).
 
-    The table is partitioned by a hash bucket of the key.  Only buckets the
-    batch touches are read, merged by the current-row rule and rewritten with
-    dynamic partition overwrite; the merged rows are checkpointed first so
-    the rewrite never reads the files it replaces.  The rule is a maximum,
-    so merging the same rows again changes nothing.
+    Only the hash buckets the batch touches are read, merged by the
+    current-row rule and rewritten with dynamic partition overwrite; the
+    merged rows are checkpointed first so the rewrite never reads the files it
+    replaces.  The rule is a maximum, so merging the same rows again changes
+    nothing.
     """
-    bucket = F.pmod(F.xxhash64("location", "date_"), F.lit(buckets)).cast("int")
+    bucket = _bucket(["location", "date_"], buckets)
     rows = batch.where(F.col("date_").isNotNull()).withColumn("bucket", bucket)
     touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        stored = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-        candidates = stored.unionByName(rows)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        candidates = rows  # first batch: the table does not exist yet
+    stored = _stored(spark, table)
+    candidates = rows if stored is None else stored.where(F.col("bucket").isin(touched)).unionByName(rows)
     merged = D.current_revisions(candidates.drop("bucket")).withColumn("bucket", bucket)
-    merged = materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
 
 
