@@ -76,7 +76,8 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
     else:
         merged = sums
     rows = P.pad_null_columns(merged, V.PANEL_SCHEMA).withColumn("batch_id", F.lit(batch_id))
-    rows = materialize(rows)
+    # Dynamic partition overwrite stages the files and swaps the touched years at
+    # commit, so reading those years in the same job is safe.
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(V.PERIOD).parquet(daily_path))
     _record(spark, store, batch_id)

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from panelspark import vocabulary as V
 from panelspark.operators import daily as D
-from panelspark.session import materialize
 
 QUARANTINE_COLUMNS = [f.name for f in V.DAILY_SCHEMA.fields] + ["reasons"]
 
@@ -36,6 +35,22 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
             .parquet(landing))
 
 
+def _once(merge):
+    """A foreachBatch function that computes each micro-batch once.
+
+    The merge reads its batch twice (the touched buckets, then the rows), so
+    the batch is kept for the duration of the call; recomputing it would run
+    the micro-batch, state store included, again.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch)
+        finally:
+            batch.unpersist()
+    return apply
+
+
 def _run(writer, checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -65,9 +80,10 @@ def merge_replace(spark: SparkSession, table: str, rows: DataFrame, keys: list[s
     """Replace the stored rows of the keys in `rows` (null keys match null) and add new keys.
 
     The table is partitioned by a hash bucket of the key; only the buckets
-    the rows touch are read and rewritten (dynamic partition overwrite), after
-    a checkpoint so the rewrite never reads the files it replaces.  Writing
-    the same rows again leaves the table as it was.
+    the rows touch are read and rewritten.  Dynamic partition overwrite
+    stages the new files and swaps the touched buckets at commit, so the job
+    may read the files it replaces, and a failed job leaves them intact.
+    Writing the same rows again leaves the table as it was.
     """
     rows = rows.withColumn("bucket", _bucket(keys, buckets))
     touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
@@ -79,7 +95,7 @@ def merge_replace(spark: SparkSession, table: str, rows: DataFrame, keys: list[s
         kept = stored.where(F.col("bucket").isin(touched)).alias("s").join(
             rows.alias("r"), [F.col(f"s.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys], "left_anti")
         merged = kept.unionByName(rows)
-    (materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
 
 
@@ -94,10 +110,7 @@ def stream_year_rollup(spark: SparkSession, landing: str, out: str, files_per_ba
     """
     totals = D.year_rollup(read_feed_stream(spark, landing, files_per_batch))
     table = f"{out}/totals"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_replace(spark, table, batch, ["Year", "location"])
-
+    write = _once(lambda batch: merge_replace(spark, table, batch, ["Year", "location"]))
     _run(totals.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
     return spark.read.parquet(table).select("Year", "location", V.COVID_DEATH)
 
@@ -120,10 +133,7 @@ def stream_late_reports(spark: SparkSession, landing: str, out: str, max_delay_d
     on_time = feed.where(~undated & ~late)
     totals = D.year_rollup(on_time)
     table = f"{out}/totals"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_replace(spark, table, batch, ["Year", "location"])
-
+    write = _once(lambda batch: merge_replace(spark, table, batch, ["Year", "location"]))
     _run(totals.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint_totals")
     return spark.read.parquet(table).select("Year", "location", V.COVID_DEATH)
 
@@ -150,10 +160,9 @@ def merge_current(spark: SparkSession, table: str, batch: DataFrame, buckets: in
     """Merge feed rows into the keyed table of current rows per (location, day).
 
     Only the hash buckets the batch touches are read, merged by the
-    current-row rule and rewritten with dynamic partition overwrite; the
-    merged rows are checkpointed first so the rewrite never reads the files it
-    replaces.  The rule is a maximum, so merging the same rows again changes
-    nothing.
+    current-row rule and rewritten with dynamic partition overwrite (staged,
+    swapped at commit).  The rule is a maximum, so merging the same rows
+    again changes nothing.
     """
     bucket = _bucket(["location", "date_"], buckets)
     rows = batch.where(F.col("date_").isNotNull()).withColumn("bucket", bucket)
@@ -163,16 +172,14 @@ def merge_current(spark: SparkSession, table: str, batch: DataFrame, buckets: in
     stored = _stored(spark, table)
     candidates = rows if stored is None else stored.where(F.col("bucket").isin(touched)).unionByName(rows)
     merged = D.current_revisions(candidates.drop("bucket")).withColumn("bucket", bucket)
-    (materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
 
 
 def stream_latest_revisions(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Upsert the streaming feed into a table holding the current row per (location, day)."""
     table = f"{out}/current"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_current(spark, table, batch)
+    write = _once(lambda batch: merge_current(spark, table, batch))
 
     _run(read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write),
          f"{out}/_checkpoint")
