@@ -46,23 +46,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "exact_dedup",
     )
     any_split = not frequent.isEmpty()
+    place = ["head", "fold"]
     if any_split:
-        keyed = keyed.join(F.broadcast(frequent), "fold", "left")  # MOST_SPLIT rows at most
-    else:
-        keyed = keyed.withColumn("parts", F.lit(None).cast("long"))
-    keyed = keyed.withColumn(
-        "part", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0))
-    )
+        place.append("part")  # null for the texts that are not split
+        keyed = (
+            keyed.join(F.broadcast(frequent), "fold", "left")  # MOST_SPLIT rows at most
+            .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).drop("parts")
+        )
 
     # The window needs no further exchange: range partitions keep equal keys together.
-    equal = Window.partitionBy("head", "fold", "part", "content")
+    equal = Window.partitionBy(*place, "content")
     runs = (
-        keyed.repartitionByRange("head", "fold", "part")
-        .select("doc_id", "head", "fold", "part", "parts", ascii_lower(F.col("text")).alias("content"))
+        keyed.repartitionByRange(*place)
+        .select("doc_id", *place, ascii_lower(F.col("text")).alias("content"))
         .withColumn("keep_id", F.max("doc_id").over(equal))
         .withColumn("group_size", F.count(F.lit(1)).over(equal))
-        .select("doc_id", "keep_id", "group_size", "part", "parts",
-                F.sha2("content", 256).alias("text_sha256"))
+        .withColumn("text_sha256", F.sha2("content", 256))
+        .drop("head", "fold", "content")
     )
     if any_split:
         runs = _unite_parts(stored(runs, "exact_dedup"))
@@ -75,7 +75,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def _unite_parts(runs: DataFrame) -> DataFrame:
     """Give the rows of split groups the largest id and the size of the whole group."""
     whole = (
-        runs.where("parts is not null")
+        runs.where("part is not null")
         .groupBy("text_sha256", "part").agg(F.max("keep_id").alias("keep"), F.max("group_size").alias("size"))
         .groupBy("text_sha256").agg(F.max("keep").alias("keep"), F.sum("size").alias("size"))
     )
