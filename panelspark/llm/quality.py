@@ -10,14 +10,13 @@ can be read as the effect of its measure.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.corpus import id_and_text, read_corpus
@@ -173,6 +172,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, column: str = "quality
     return AdditiveModel.fit(table, rows["label"].to_numpy(float))
 
 
+def scorer(model: AdditiveModel) -> Callable[[str], Column]:
+    """A column function from texts to the probability of label 1."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        rows = np.array([measures(text or "") for text in texts]).reshape(-1, len(MEASURES))
+        return pd.Series(model.score(rows))
+
+    return score
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score the quality of every text: `doc_id` and `score`, the probability of label 1.
 
@@ -180,14 +190,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     are scored each.  Labels with nulls are left out; without labels every score is one half.
     """
     rows = id_and_text(docs, id_col, text_col)
-    model = fit_quality_model(rows, labels)
+    return rows.select("doc_id", scorer(fit_quality_model(rows, labels))("text").alias("score"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = np.array([measures(text.as_py()) for text in batch["text"]]).reshape(-1, len(MEASURES))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.score(table))], ["doc_id", "score"])
 
-    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows, as they are, whose text reaches the threshold."""
+    model = fit_quality_model(id_and_text(docs, id_col, text_col), labels)
+    return docs.where(scorer(model)(text_col) >= threshold)
 
 
 def document_quality(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
