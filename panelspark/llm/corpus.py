@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from panelspark.session import run_dir
 from panelspark.sources.tables import table_path
 
+LISTED_ROWS = 500_000
+
 
 def read_corpus(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
     """A text table of a data folder, with the columns its files have."""
@@ -35,6 +37,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_listed(table: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Join a large table with the stored rows that list what is wanted of it.
+
+    A list of at most LISTED_ROWS short rows is sent to all executors, which saves
+    shuffling the large table.  A longer one is joined by shuffling both.
+    """
+    return table.join(F.broadcast(listed) if listed.count() <= LISTED_ROWS else listed, key)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is.
 

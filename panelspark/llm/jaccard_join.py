@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import connected_components
-from panelspark.llm.corpus import id_and_text, read_corpus, stored
+from panelspark.llm.corpus import id_and_text, join_listed, read_corpus, stored
 from panelspark.llm.shingles import mix, shingle_sets
 
 #: Texts shingled at once, and members of a group that are compared at once.
@@ -164,9 +164,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, part: int = 80, whole: int
         found = list(threshold.links(group["doc_id"].to_numpy(), shingle_sets(group["text"].to_pylist(), width)))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    links = (
-        _meetings(keys).join(rows, "doc_id").groupBy("at", "block").applyInArrow(verify, "a long, b long")
-    )
+    meetings = stored(_meetings(keys), "jaccard_join")
+    links = join_listed(rows, meetings, "doc_id").groupBy("at", "block").applyInArrow(verify, "a long, b long")
     joined = connected_components(links).withColumnRenamed("node", "first")
     classes = equal.join(joined, "first", "left").select(
         "set_sum", "set_xor", F.coalesce("component", "first").alias("component")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import connected_components
-from panelspark.llm.corpus import id_and_text, read_corpus, stored
+from panelspark.llm.corpus import id_and_text, join_listed, read_corpus, stored
 
 QUARTERS = 4
 
@@ -57,9 +57,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         members.withColumnRenamed("line_id", "a").join(members.withColumnRenamed("line_id", "b"), "key")
         .where("a < b").select("a", "b").distinct(), "line_dedup",
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line_dedup")
     texts = stored(
-        lines.select("line_id", "line").join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line")),
+        join_listed(lines.select("line_id", "line"), wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line")),
         "line_dedup",
     )
     links = (
