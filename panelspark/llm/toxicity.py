@@ -149,8 +149,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, column: str = "toxic"
 
     rows = texts.select("doc_id", "toxic", described("text").alias("row")).toPandas().sort_values("doc_id")
     groups = (
-        np.array(rows.loc[rows["toxic"] == kind, "row"].tolist(), "f4").reshape(-1, 2 * len(features))
-        for kind in (1, 0)
+        np.array(part.tolist(), "f4").reshape(len(part), 2 * len(features))
+        for part in (rows.loc[rows["toxic"] == kind, "row"] for kind in (1, 0))
     )
     return ToxicityModel(features, *fit_from_positive(*groups, prior))
 
