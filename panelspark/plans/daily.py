@@ -34,7 +34,10 @@ def daily_feed_validation(spark: SparkSession, root: str, out: str | None = None
     checked = D.validate_daily(read_daily_reports(spark, root))
     outcome = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
-    quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/checked/outcome=quarantine")
+    # Read by the partition column: a feed without failing rows has no quarantine folder.
+    schema = T.StructType([*QUARANTINE_SCHEMA, T.StructField("outcome", T.StringType())])
+    written = spark.read.schema(schema).parquet(f"{out}/checked")
+    quarantine = written.where("outcome = 'quarantine'").drop("outcome")
     Q.rule_counts(quarantine).write.mode("overwrite").parquet(f"{out}/rule_counts")
     return quarantine
 

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Stands for null while a file is read, so that a quoted empty text stays a text.
+_NO_TEXT = "\u0000"
+
+
+def _reader(spark: SparkSession, sep: str) -> DataFrameReader:
+    """A reader of what `csv_sink` writes: quotes doubled, line breaks within quotes."""
+    return (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("nullValue", _NO_TEXT).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",",
                       schema: StructType | None = None) -> DataFrame:
     """Read a headed CSV file or directory of parts.
@@ -13,8 +24,7 @@ def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",",
     With `schema` the types are declared and no inference pass runs, which is
     what production jobs should do; without it the types are inferred.
     """
-    reader = (spark.read.option("header", True).option("sep", sep)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    reader = _reader(spark, sep)
     if schema is not None:
         return reader.schema(schema).option("enforceSchema", False).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -22,7 +32,7 @@ def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",",
 
 def csv_scan_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a headed CSV with every column as text."""
-    return spark.read.option("header", True).option("sep", sep).csv(path)
+    return _reader(spark, sep).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:
