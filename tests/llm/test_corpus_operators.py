@@ -167,6 +167,18 @@ def test_repeated_lines_equal_brute_force(spark):
     assert sum(r["kept"] for r in found) == len(set(plain.values()))
 
 
+def test_many_lines_of_one_template_equal_brute_force(spark):
+    """More lines meet at a quarter than it has characters, so they are looked up without pairing all."""
+    draw = random.Random(4)
+    codes = ["".join(draw.choices("xyz", k=draw.randint(3, 5))) for _ in range(150)]
+    texts = [f"the same beginning {code} and the same end" for code in codes]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    lines = {r["line_id"]: texts[r["doc_id"]] for r in found}
+    plain = components(sorted(lines), lambda a, b: within_one_edit(lines[a], lines[b]))
+    assert len(set(plain.values())) < len(lines)
+    assert all(r["class_id"] == plain[r["line_id"]] for r in found)
+
+
 def test_fingerprints_follow_the_shared_part(odd, spark, sf001):
     found = rows_by_id(fingerprints.compare_with_next(odd))
     assert found[3]["fingerprint"] == found[4]["fingerprint"] and found[3]["near_next"] == 1
