@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from panelspark.session import run_dir
 from panelspark.sources.tables import table_path
 
-LISTED_ROWS = 500_000
-
 
 def read_corpus(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
     """A text table of a data folder, with the columns its files have."""
@@ -38,12 +36,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def join_listed(table: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """Join a large table with the stored rows that list what is wanted of it.
+    """Join a table of texts with the short rows that list what is wanted of it.
 
-    A list of at most LISTED_ROWS short rows is sent to all executors, which saves
-    shuffling the large table.  A longer one is joined by shuffling both.
+    Both are shuffled, however short the list is, so that the plan is the same at every
+    size.  Only the list is held in memory, a partition at a time; texts are not sorted.
     """
-    return table.join(F.broadcast(listed) if listed.count() <= LISTED_ROWS else listed, key)
+    return table.join(listed.hint("shuffle_hash"), key)
 
 
 def ascii_lower(text: Column) -> Column:
