@@ -1,35 +1,23 @@
 """Keep the stored merged panel current as daily reports arrive in batches.
 
 The panel is stored as two tables: the annual rows, written once and never
-touched again, and the daily roll-up, partitioned by year.  A batch of daily
-reports is rolled up to (year, location) sums and merged into the year
-partitions it touches: stored and new sums are added and only those
-partitions are rewritten.  Every rewritten partition records the batch that
-wrote it, and a ledger records finished batches, so replaying a batch (after
-a stop at any point) changes nothing.
+touched again, and the yearly sums of each batch of daily reports.  Reading
+adds the sums up.  Batches may come in any order, and replaying one, after a
+stop at any point, changes nothing (see `panelspark.sources.batches`).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import vocabulary as V
 from panelspark.operators import panel as P
-from panelspark.session import materialize, run_dir
+from panelspark.session import run_dir
+from panelspark.sources.batches import add_batch, read_batches
 from panelspark.sources.tables import read_annual_causes, read_daily_reports
 
-DAILY_TABLE, ANNUAL_TABLE, LEDGER = "daily", "annual", "ledger"
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+DAILY_TABLE, ANNUAL_TABLE = "daily", "annual"
 
 
 def start_panel(spark: SparkSession, annual_text: DataFrame, store: str) -> None:
@@ -37,64 +25,22 @@ def start_panel(spark: SparkSession, annual_text: DataFrame, store: str) -> None
     P.annual_part(annual_text).write.mode("overwrite").partitionBy(V.PERIOD).parquet(f"{store}/{ANNUAL_TABLE}")
 
 
-def _add(a: F.Column, b: F.Column) -> F.Column:
-    """Sum of two partial totals where null means no value yet."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
+def _add_up(sums: DataFrame) -> DataFrame:
+    """One total per year and location; null where no report has a value."""
+    return sums.groupBy(V.PERIOD, V.ENTITY).agg(F.sum(V.COVID_DEATH).alias(V.COVID_DEATH))
 
 
 def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> bool:
-    """Merge one batch of daily reports into the stored panel; False when already applied."""
-    daily_path = f"{store}/{DAILY_TABLE}"
-    ledger = _read_or_none(spark, f"{store}/{LEDGER}")
-    if ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count():
-        return False
-    sums = materialize(P.rollup_to_period(batch))
-    stored = _read_or_none(spark, daily_path)
-    years = [r[V.PERIOD] for r in sums.select(V.PERIOD).distinct().collect()]
-    if stored is not None:
-        in_touched = F.col(V.PERIOD).isin([y for y in years if y is not None])
-        if None in years:
-            in_touched = in_touched | F.col(V.PERIOD).isNull()
-        stored = stored.where(in_touched)
-        done = {r[V.PERIOD] for r in stored.where(F.col("batch_id") >= batch_id)
-                .select(V.PERIOD).distinct().collect()}
-        pending = [y for y in years if y not in done]
-        if not pending:
-            _record(spark, store, batch_id)
-            return False
-        keep = F.col(V.PERIOD).isin([y for y in pending if y is not None])
-        if None in pending:
-            keep = keep | F.col(V.PERIOD).isNull()
-        stored, sums = stored.where(keep), sums.where(keep)
-        old = stored.select(V.ENTITY, V.PERIOD, F.col(V.COVID_DEATH).alias("_old"))
-        cond = old[V.ENTITY].eqNullSafe(sums[V.ENTITY]) & old[V.PERIOD].eqNullSafe(sums[V.PERIOD])
-        merged = old.join(sums, cond, "full").select(
-            F.coalesce(sums[V.ENTITY], old[V.ENTITY]).alias(V.ENTITY),
-            F.coalesce(sums[V.PERIOD], old[V.PERIOD]).alias(V.PERIOD),
-            _add(old["_old"], sums[V.COVID_DEATH]).alias(V.COVID_DEATH))
-    else:
-        merged = sums
-    rows = P.pad_null_columns(merged, V.PANEL_SCHEMA).withColumn("batch_id", F.lit(batch_id))
-    # Dynamic partition overwrite stages the files and swaps the touched years at
-    # commit, so reading those years in the same job is safe.
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(V.PERIOD).parquet(daily_path))
-    _record(spark, store, batch_id)
-    return True
-
-
-def _record(spark: SparkSession, store: str, batch_id: int) -> None:
-    (spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.current_timestamp().alias("applied_at"))
-     .write.mode("append").parquet(f"{store}/{LEDGER}"))
+    """Add one batch of daily reports to the stored panel; False when already applied."""
+    return add_batch(P.rollup_to_period(batch), f"{store}/{DAILY_TABLE}", batch_id, _add_up)
 
 
 def read_panel(spark: SparkSession, store: str) -> DataFrame:
     """The stored panel: annual rows stacked over the daily roll-up, in panel columns."""
     cols = [P.q(f.name).cast(f.dataType).alias(f.name) for f in V.PANEL_SCHEMA.fields]
     annual = spark.read.parquet(f"{store}/{ANNUAL_TABLE}").select(*cols)
-    daily = _read_or_none(spark, f"{store}/{DAILY_TABLE}")
-    return annual if daily is None else annual.unionByName(daily.select(*cols))
+    daily = read_batches(spark, f"{store}/{DAILY_TABLE}", _add_up)
+    return annual if daily is None else annual.unionByName(P.pad_null_columns(daily, V.PANEL_SCHEMA))
 
 
 def batch_bounds(daily: DataFrame, batches: int) -> list:
@@ -117,16 +63,16 @@ def merged_panel_upsert(spark: SparkSession, root: str, batches: int = 4, out: s
     store = out or f"{run_dir(spark, 'merged_panel_upsert')}/store"
     start_panel(spark, read_annual_causes(spark, root), store)
     daily = read_daily_reports(spark, root)
-    t = F.unix_micros("last_updated")
+    t = F.col("last_updated")
     bounds = batch_bounds(daily, batches)
     edges = [None] + bounds + [None]
     for i in range(len(edges) - 1):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (t > F.lit(lo))
+            cond = cond & (t > F.timestamp_micros(F.lit(lo)))
         if hi is not None:
-            cond = cond & (t <= F.lit(hi))
+            cond = cond & (t <= F.timestamp_micros(F.lit(hi)))
         part = daily.where(cond)
         apply_batch(spark, store, part, i)
         apply_batch(spark, store, part, i)

@@ -7,23 +7,21 @@ restarted job resumes where it stopped: Spark replays an unfinished batch
 with the same files and the sinks below accept a replay without counting it
 twice.
 
-* Running totals use Spark's state store, the state being one total per
-  (year, location) however many rows arrive; each micro-batch's changed
-  totals replace their rows in a keyed table.
-* Row outputs (clean, quarantined) use the Parquet file sink, whose commit
-  log makes them exactly-once.
-* The current-row table is merged per micro-batch: a maximum is idempotent,
-  so replaying a batch leaves the table unchanged.
+* Yearly totals and current rows are combined within each micro-batch and added
+  to a table of batches, which counts each of them once; reading the table
+  combines them by key.  No state is held between micro-batches.
+* Row outputs of the validation (clean, quarantined) use the Parquet file sink,
+  whose commit log makes them exactly-once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import vocabulary as V
 from panelspark.operators import daily as D
+from panelspark.sources.batches import add_batch, read_batches
 
 QUARANTINE_COLUMNS = [f.name for f in V.DAILY_SCHEMA.fields] + ["reasons"]
 
@@ -35,107 +33,57 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
             .parquet(landing))
 
 
-def _once(merge):
-    """A foreachBatch function that computes each micro-batch once.
-
-    The merge reads its batch twice (the touched buckets, then the rows), so
-    the batch is kept for the duration of the call; recomputing it would run
-    the micro-batch, state store included, again.
-    """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge(batch)
-        finally:
-            batch.unpersist()
-    return apply
-
-
 def _run(writer, checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------- keyed tables
-
-KEYED_BUCKETS = 16
-
-
-def _stored(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None  # first batch: the table does not exist yet
-
-
-def _bucket(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def merge_replace(spark: SparkSession, table: str, rows: DataFrame, keys: list[str],
-                  buckets: int = KEYED_BUCKETS) -> None:
-    """Replace the stored rows of the keys in `rows` (null keys match null) and add new keys.
-
-    The table is partitioned by a hash bucket of the key; only the buckets
-    the rows touch are read and rewritten.  Dynamic partition overwrite
-    stages the new files and swaps the touched buckets at commit, so the job
-    may read the files it replaces, and a failed job leaves them intact.
-    Writing the same rows again leaves the table as it was.
-    """
-    rows = rows.withColumn("bucket", _bucket(keys, buckets))
-    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = _stored(spark, table)
-    merged = rows
-    if stored is not None:
-        kept = stored.where(F.col("bucket").isin(touched)).alias("s").join(
-            rows.alias("r"), [F.col(f"s.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys], "left_anti")
-        merged = kept.unionByName(rows)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+# ---------------------------------------------------------------- yearly totals
 
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("Year", "location").agg(F.sum(V.COVID_DEATH).alias(V.COVID_DEATH))
 
-# ---------------------------------------------------------------- yearly totals
 
 def stream_year_rollup(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Maintain yearly death totals per location while the feed streams in.
 
-    Totals are running sums in the state store; every micro-batch emits the
-    groups it changed (`update` output), which replace their rows in the
-    keyed `totals` table.  Returns the table.
+    Every micro-batch adds its own totals to the table of batches `totals`.
+    Returns the table, added up.
     """
-    totals = D.year_rollup(read_feed_stream(spark, landing, files_per_batch))
     table = f"{out}/totals"
-    write = _once(lambda batch: merge_replace(spark, table, batch, ["Year", "location"]))
-    _run(totals.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
-    return spark.read.parquet(table).select("Year", "location", V.COVID_DEATH)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(D.year_rollup(batch), table, batch_id, _add_up)
+
+    _run(read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(add), f"{out}/_checkpoint")
+    return read_batches(spark, table, _add_up)
 
 
 def stream_late_reports(spark: SparkSession, landing: str, out: str, max_delay_days: int = 30,
                         files_per_batch: int = 1) -> DataFrame:
     """Yearly totals of on-time rows; late and undated rows go to a quarantine table.
 
-    Two queries share the landing folder: an exactly-once file sink appends
-    the quarantined rows, and a state-store aggregation keeps the totals of
-    the on-time rows.  Returns the totals table.
+    One stream feeds both tables of batches, `totals` and `quarantine`.
+    Returns the totals, added up.
     """
-    feed = read_feed_stream(spark, landing, files_per_batch)
     undated = F.col("date_").isNull()
-    late = D.late_rows(feed, max_delay_days)
-    quarantine = feed.where(undated | late).withColumn(
-        "reason", F.when(undated, F.lit("undated")).otherwise(F.lit("late")))
-    _run(quarantine.writeStream.format("parquet").option("path", f"{out}/quarantine").outputMode("append"),
-         f"{out}/_checkpoint_quarantine")
-    on_time = feed.where(~undated & ~late)
-    totals = D.year_rollup(on_time)
     table = f"{out}/totals"
-    write = _once(lambda batch: merge_replace(spark, table, batch, ["Year", "location"]))
-    _run(totals.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint_totals")
-    return spark.read.parquet(table).select("Year", "location", V.COVID_DEATH)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        late = D.late_rows(batch, max_delay_days)
+        quarantine = batch.where(undated | late).withColumn(
+            "reason", F.when(undated, F.lit("undated")).otherwise(F.lit("late")))
+        add_batch(quarantine, f"{out}/quarantine", batch_id, as_they_are)
+        add_batch(D.year_rollup(batch.where(~undated & ~late)), table, batch_id, _add_up)
+
+    _run(read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(add), f"{out}/_checkpoint")
+    return read_batches(spark, table, _add_up)
+
+
+def as_they_are(rows: DataFrame) -> DataFrame:
+    """Combine nothing: every quarantined row stays."""
+    return rows
 
 
 # ---------------------------------------------------------------- validation
@@ -156,31 +104,16 @@ def stream_daily_validation(spark: SparkSession, landing: str, out: str, files_p
 
 # ---------------------------------------------------------------- current revisions
 
-def merge_current(spark: SparkSession, table: str, batch: DataFrame, buckets: int = KEYED_BUCKETS) -> None:
-    """Merge feed rows into the keyed table of current rows per (location, day).
+def stream_latest_revisions(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
+    """Keep the current row per (location, day) while the feed streams in.
 
-    Only the hash buckets the batch touches are read, merged by the
-    current-row rule and rewritten with dynamic partition overwrite (staged,
-    swapped at commit).  The rule is a maximum, so merging the same rows
-    again changes nothing.
+    Every micro-batch adds its own current rows to the table of batches
+    `current`.  Returns the table, reduced to the current row of each key.
     """
-    bucket = _bucket(["location", "date_"], buckets)
-    rows = batch.where(F.col("date_").isNotNull()).withColumn("bucket", bucket)
-    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = _stored(spark, table)
-    candidates = rows if stored is None else stored.where(F.col("bucket").isin(touched)).unionByName(rows)
-    merged = D.current_revisions(candidates.drop("bucket")).withColumn("bucket", bucket)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
-
-
-def stream_latest_revisions(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
-    """Upsert the streaming feed into a table holding the current row per (location, day)."""
     table = f"{out}/current"
-    write = _once(lambda batch: merge_current(spark, table, batch))
 
-    _run(read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write),
-         f"{out}/_checkpoint")
-    return spark.read.parquet(table).select(*[f.name for f in V.DAILY_SCHEMA.fields])
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch, table, batch_id, D.current_revisions)
+
+    _run(read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(add), f"{out}/_checkpoint")
+    return read_batches(spark, table, D.current_revisions).select(*[f.name for f in V.DAILY_SCHEMA.fields])

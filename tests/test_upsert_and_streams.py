@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.plans import daily as daily_jobs
 from panelspark.plans import panel as panel_jobs
 from panelspark.plans import upsert as U
+from panelspark.sources import batches
 from panelspark.streaming import daily_feed as S
 from tests.oracle import assert_same_rows, rows_of
 
@@ -37,6 +38,50 @@ def test_upsert_replay_after_stop_changes_nothing(spark, sf001, tmp_path):
     assert_same_rows(U.read_panel(spark, store), panel_jobs.HARMONISE_PANEL_SQL, sf001)
 
 
+def _half_batches(spark, sf001):
+    daily = spark.read.schema(S.V.DAILY_SCHEMA).parquet(f"{sf001}/daily_reports.parquet")
+    return daily.where(F.dayofmonth("last_updated") <= 15), daily.where(F.dayofmonth("last_updated") > 15)
+
+
+def test_upsert_counts_batches_that_arrive_out_of_order(spark, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    U.start_panel(spark, spark.read.parquet(f"{sf001}/annual_causes.parquet"), store)
+    first, second = _half_batches(spark, sf001)
+    assert U.apply_batch(spark, store, second, 1)
+    assert U.apply_batch(spark, store, first, 0)
+    assert_same_rows(U.read_panel(spark, store), panel_jobs.HARMONISE_PANEL_SQL, sf001)
+
+
+@pytest.mark.parametrize("step", ["parquet of the rows", "ledger"])
+def test_upsert_survives_a_stop_within_a_batch(spark, sf001, tmp_path, monkeypatch, step):
+    store = str(tmp_path / "store")
+    U.start_panel(spark, spark.read.parquet(f"{sf001}/annual_causes.parquet"), store)
+    first, second = _half_batches(spark, sf001)
+    assert U.apply_batch(spark, store, first, 0)
+
+    def stop(rows, table, batches):
+        if step == "ledger":  # the rows are written, but the ledger does not name them yet
+            rows.write.parquet(f"{table}/rows/stopped")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(batches, "_add_folder", stop)
+        U.apply_batch(spark, store, second, 1)
+    assert U.apply_batch(spark, store, second, 1)
+    assert_same_rows(U.read_panel(spark, store), panel_jobs.HARMONISE_PANEL_SQL, sf001)
+
+
+def test_combined_batches_are_not_added_again(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MANY_FOLDERS", 2)
+    store = str(tmp_path / "store")
+    U.start_panel(spark, spark.read.parquet(f"{sf001}/annual_causes.parquet"), store)
+    first, second = _half_batches(spark, sf001)
+    assert U.apply_batch(spark, store, first, 0) and U.apply_batch(spark, store, second, 1)
+    assert not U.apply_batch(spark, store, first, 0)
+    assert len(batches._counting(batches._ledger(spark, f"{store}/daily"))) == 1
+    assert_same_rows(U.read_panel(spark, store), panel_jobs.HARMONISE_PANEL_SQL, sf001)
+
+
 def _land(spark, sf001, path, parts=4):
     daily = spark.read.parquet(f"{sf001}/daily_reports.parquet")
     daily.repartitionByRange(parts, "last_updated").write.mode("overwrite").parquet(path)
