@@ -84,7 +84,7 @@ def geojson_scan(spark: SparkSession, root: str, out: str | None = None) -> Data
     out = out or run_dir(spark, "geojson_scan")
     scanned = scan_features(read_boundary_features(spark, root))
     (scanned.where(~F.col("parse_ok")).select("feature_id", "layer", "feature")
-     .write.mode("overwrite").parquet(f"{out}/rejects"))
+     .write.parquet(f"{out}/rejects"))
     return scanned.select("feature_id", "layer", "NAME", "ISO_A2", "geometry_type", "positions", "has_bbox")
 
 
@@ -118,9 +118,9 @@ def feature_enrichment(spark: SparkSession, root: str, measure: str = DEFAULT_ME
     """
     out = out or f"{run_dir(spark, 'feature_enrichment')}/collection"
     enriched = G.feature_values(_features(spark, root), _slice(spark, root, measure, period))
-    written = enriched.where(F.col("parsed").isNotNull()).withColumn(
-        "json", with_property(F.col("parsed"), measure, F.col("value")))
-    write_collections(written, out, None, "feature_id")
+    enriched = materialize(enriched.select(
+        "feature_id", "NAME", "value", "matched", with_property(F.col("parsed"), measure, F.col("value")).alias("json")))
+    write_collections(enriched.where("json is not null"), out, None, "feature_id")
     return enriched.select("feature_id", "NAME", "value", "matched")
 
 
@@ -147,10 +147,9 @@ def choropleth_layer(spark: SparkSession, root: str, measure: str = DEFAULT_MEAS
     peak = scale.select(F.struct("peak", "unit", "divisor", "scale")).scalar()
     layer = (shown.select("*", peak.alias("_s")).select("*", "_s.*").drop("_s")
              .where(F.col("peak").isNotNull()))
-    layer = layer.select("*", *G.layer_columns(F.lit(measure)))
-    written = layer.where(F.col("parsed").isNotNull()).withColumn(
-        "json", with_property(F.col("parsed"), measure, F.col("value")))
-    write_collections(written, out, None, "feature_id")
+    layer = materialize(layer.select("*", *G.layer_columns(F.lit(measure))).withColumn(
+        "json", with_property(F.col("parsed"), measure, F.col("value"))).drop("parsed"))
+    write_collections(layer.where("json is not null"), out, None, "feature_id")
     return layer.select("feature_id", "NAME", "ISO_A2", "value", "matched", "unit", "label", "height")
 
 

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from panelspark.plans import geo as J
+from panelspark.sources.geojson import geojson_sink, read_collections
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -30,12 +31,12 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
+def _collection(path: str) -> dict:
+    return json.loads("".join(open(f).read() for f in sorted(glob.glob(os.path.join(path, "part-*")))))
+
+
 def _collections(path: str) -> dict[str, dict]:
-    out = {}
-    for d in glob.glob(os.path.join(path, "_shard=*")):
-        text = "".join(open(f).read() for f in sorted(glob.glob(os.path.join(d, "part-*"))))
-        out[d.split("=", 1)[1]] = json.loads(text)
-    return out
+    return {d.split("=", 1)[1]: _collection(d) for d in glob.glob(os.path.join(path, "_shard=*"))}
 
 
 def test_sink_round_trip_keeps_every_member(spark, sf001, tmp_path):
@@ -53,7 +54,7 @@ def test_sink_round_trip_keeps_every_member(spark, sf001, tmp_path):
 def test_enrichment_sets_only_the_property(spark, sf001, tmp_path):
     out = str(tmp_path / "enriched")
     rows = {r.feature_id: r for r in J.feature_enrichment(spark, sf001, out=out).collect()}
-    coll = _collections(out)["all"]
+    coll = _collection(out)
     source = {r.feature_id: json.loads(r.feature)
               for r in spark.read.parquet(f"{sf001}/boundary_features.parquet").collect()}
     assert len(coll["features"]) == len(source)
@@ -69,6 +70,28 @@ def test_enrichment_sets_only_the_property(spark, sf001, tmp_path):
             {k: v for k, v in original.items() if k != "properties"}
 
 
+def test_parts_of_one_collection_spell_it_in_order(spark, tmp_path):
+    ids = [None, None, 3, 3, *range(4, 60)]
+    rows = spark.createDataFrame([(i, json.dumps({"id": i})) for i in reversed(ids)], "feature_id int, json string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        geojson_sink(rows, str(tmp_path / "out"), None, "feature_id")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "out").glob("part-*"))) > 1
+    assert [f["id"] for f in _collection(str(tmp_path / "out"))["features"]] == ids
+
+
+def test_written_collections_read_back(spark, sf001, tmp_path):
+    J.geojson_sink(spark, sf001, out=str(tmp_path / "sink"))
+    (tmp_path / "other.txt").write_text("no collection")
+    back = sorted(json.dumps(json.loads(r.feature), sort_keys=True)
+                  for r in read_collections(spark, str(tmp_path / "sink")).collect())
+    source = spark.read.parquet(f"{sf001}/boundary_features.parquet").collect()
+    assert back == sorted(json.dumps(json.loads(r.feature), sort_keys=True) for r in source)
+    assert [r.feature for r in read_collections(spark, str(tmp_path / "other.txt")).collect()] == [None]
+
+
 def test_flatten_records_matches_sql(spark, sf001):
     assert_same_rows(J.flatten_records(spark, sf001), J.FLATTEN_RECORDS_SQL, sf001)
 
