@@ -33,12 +33,12 @@ def daily_feed_validation(spark: SparkSession, root: str, out: str | None = None
     out = out or run_dir(spark, "daily_feed_validation")
     checked = D.validate_daily(read_daily_reports(spark, root))
     outcome = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{out}/checked")
     # Read by the partition column: a feed without failing rows has no quarantine folder.
     schema = T.StructType([*QUARANTINE_SCHEMA, T.StructField("outcome", T.StringType())])
     written = spark.read.schema(schema).parquet(f"{out}/checked")
     quarantine = written.where("outcome = 'quarantine'").drop("outcome")
-    Q.rule_counts(quarantine).write.mode("overwrite").parquet(f"{out}/rule_counts")
+    Q.rule_counts(quarantine).write.parquet(f"{out}/rule_counts")
     return quarantine
 
 
@@ -51,11 +51,11 @@ def annual_panel_validation(spark: SparkSession, root: str, out: str | None = No
     out = out or run_dir(spark, "annual_panel_validation")
     checked = Q.validate_annual(read_annual_causes(spark, root))
     failing = F.size("reasons") > 0
-    P.cast_annual(checked.where(~failing)).write.mode("overwrite").parquet(f"{out}/clean")
+    P.cast_annual(checked.where(~failing)).write.parquet(f"{out}/clean")
     (checked.where(failing).select(V.ENTITY, V.CODE, V.PERIOD, "reasons")
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+     .write.parquet(f"{out}/quarantine"))
     quarantine = spark.read.parquet(f"{out}/quarantine")
-    Q.rule_counts(quarantine).write.mode("overwrite").parquet(f"{out}/rule_counts")
+    Q.rule_counts(quarantine).write.parquet(f"{out}/rule_counts")
     return quarantine
 
 

@@ -56,7 +56,7 @@ def merged_panel_for(spark: SparkSession, root: str, entity: str | None = None,
 # ---------------------------------------------------------------- build and store
 
 def harmonise_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the merged panel and overwrite it as a Parquet table partitioned by year.
+    """Build the merged panel and write it as a new Parquet table partitioned by year.
 
     Both inputs are read with declared schemas; year and causes are cast
     before stacking.  The write replaces the whole table, so a rerun after a
@@ -66,7 +66,7 @@ def harmonise_panel(spark: SparkSession, root: str, out: str | None = None) -> D
     panel = merged_panel(spark, root)
     # Cluster rows by year before the partitioned write: each year's folder then
     # gets files from one task instead of a small file from every task.
-    panel.repartition(V.PERIOD).write.mode("overwrite").partitionBy(V.PERIOD).parquet(out)
+    panel.hint("rebalance", V.PERIOD).write.partitionBy(V.PERIOD).parquet(out)
     return read_merged_panel(spark, out)
 
 

@@ -22,7 +22,7 @@ DAILY_TABLE, ANNUAL_TABLE = "daily", "annual"
 
 def start_panel(spark: SparkSession, annual_text: DataFrame, store: str) -> None:
     """Write the annual rows of the panel; the daily part starts empty."""
-    P.annual_part(annual_text).write.mode("overwrite").partitionBy(V.PERIOD).parquet(f"{store}/{ANNUAL_TABLE}")
+    P.annual_part(annual_text).write.partitionBy(V.PERIOD).parquet(f"{store}/{ANNUAL_TABLE}")
 
 
 def _add_up(sums: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Headed CSV files: scans with or without inference, and an overwriting sink."""
+"""Headed CSV files: scans with or without inference, and a sink."""
 
 from __future__ import annotations
 
@@ -36,13 +36,12 @@ def csv_scan_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFram
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Overwrite `path` with headed CSV parts; null is an empty field.
+    """Write headed CSV parts to a new folder `path`; null is an empty field.
 
     Fields holding the separator, quotes or line breaks are quoted, and
     quotes inside are escaped by doubling, as RFC 4180 readers expect.
     """
-    (df.write.mode("overwrite")
-       .option("header", True)
+    (df.write.option("header", True)
        .option("sep", sep)
        .option("quote", '"')
        .option("escape", '"')
