@@ -9,7 +9,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark import vocabulary as V
@@ -85,6 +85,29 @@ def monthly_series(current: DataFrame, first_year: int = 2020, last_year: int =
                     F.coalesce("deaths", F.lit(0.0)).alias("deaths")))
 
 
+def rolling_rates(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Average deaths over the last `days` days, and per million, for each location and day.
+
+    Days without a report get a row too, from the first to the last day of a location, and
+    count 0 in the average.  The population is the one reported last.  Rows are reduced to
+    one per location and day before the windows, which share one shuffle by location.
+    """
+    reported = (daily.where(F.col("date_").isNotNull()).groupBy("location", "date_")
+                .agg(F.max(F.struct("last_updated", clean_double("new_deaths").alias("deaths")))["deaths"].alias("reported"),
+                     F.max("population").alias("known")))
+    by_day = Window.partitionBy("location").orderBy("date_")
+    last_gap_day = F.coalesce(F.date_sub(F.lead("date_").over(by_day), 1), F.col("date_"))
+    every_day = (reported.withColumn("until", last_gap_day)
+                 .select("location", F.col("date_").alias("seen"), "reported", "known",
+                         F.explode(F.sequence("date_", "until")).alias("date_"))
+                 .withColumn("deaths", F.when(F.col("date_") == F.col("seen"), F.col("reported"))))
+    recent = F.sum("deaths").over(by_day.rowsBetween(1 - days, 0))
+    return every_day.select(
+        "location", "date_", "deaths", (F.coalesce(recent, F.lit(0.0)) / days).alias("average"),
+        F.last("known", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("population"),
+    ).withColumn("per_million", F.when(F.col("population") > 0, F.col("average") * 1_000_000 / F.col("population")))
+
+
 def year_rollup(daily: DataFrame) -> DataFrame:
     """Yearly death totals per location: (Year, location, covid_death)."""
     return (daily

@@ -14,7 +14,7 @@ from panelspark.operators import approx as A
 from panelspark.operators import daily as D
 from panelspark.operators import panel as P
 from panelspark.operators import validation as Q
-from panelspark.plans.sql_parts import decimal_sql, period_sql, quoted, trimmed
+from panelspark.plans.sql_parts import decimal_sql, name_form_sql, period_sql, quoted, trimmed
 from panelspark.session import run_dir
 from panelspark.sources.tables import read_annual_causes, read_daily_reports, read_entity_list
 
@@ -88,6 +88,11 @@ def daily_monthly_series(spark: SparkSession, root: str) -> DataFrame:
     return D.monthly_series(D.current_revisions(read_daily_reports(spark, root)))
 
 
+def rolling_death_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day average of deaths and its rate per million for every location and day, without gaps."""
+    return D.rolling_rates(read_daily_reports(spark, root))
+
+
 def daily_year_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Yearly death totals per location over every published row."""
     return D.year_rollup(read_daily_reports(spark, root))
@@ -187,6 +192,18 @@ DAILY_REVISION_HISTORY_SQL = (
     "FROM f a JOIN f b ON a.location = b.location AND a.date_ = b.date_ AND a.rf = 1 AND b.rc = 1 "
     "WHERE a.n >= 2"
 )
+ROLLING_DEATH_RATES_SQL = (
+    f"WITH cur AS ({LATEST_DAILY_REVISIONS_SQL}), "
+    "span AS (SELECT location, unnest(generate_series(min(date_), max(date_), INTERVAL 1 DAY))::DATE AS date_ "
+    "FROM cur GROUP BY location), "
+    "pop AS (SELECT location, date_, max(population) AS population FROM daily_reports GROUP BY 1, 2), "
+    "days AS (SELECT s.location, s.date_, CASE WHEN NOT isnan(c.new_deaths) THEN c.new_deaths END AS deaths, "
+    "p.population AS known FROM span s LEFT JOIN cur c USING (location, date_) LEFT JOIN pop p USING (location, date_)), "
+    "rated AS (SELECT location, date_, deaths, coalesce(sum(deaths) OVER (PARTITION BY location ORDER BY date_ "
+    "ROWS 6 PRECEDING), 0) / 7 AS average, last_value(known IGNORE NULLS) OVER (PARTITION BY location ORDER BY date_ "
+    "ROWS UNBOUNDED PRECEDING) AS population FROM days) "
+    "SELECT *, CASE WHEN population > 0 THEN average * 1000000 / population END AS per_million FROM rated"
+)
 DAILY_YEAR_ROLLUP_SQL = (
     "SELECT CAST(year(date_) AS INTEGER) AS Year, location, "
     "SUM(CASE WHEN isnan(new_deaths) THEN NULL ELSE new_deaths END) AS covid_death "
@@ -197,11 +214,10 @@ LOCATION_YEAR_COVERAGE_SQL = (
     "FROM (SELECT CAST(year(date_) AS INTEGER) AS Year, location, date_, COUNT(*) AS n FROM daily_reports "
     "WHERE date_ IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2"
 )
-_FORM = "lower(regexp_replace(regexp_replace(nfc_normalize({c}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))"
 LOCATION_SPELLING_VARIANTS_SQL = (
     "WITH n AS (SELECT location, COUNT(*) AS rows FROM daily_reports GROUP BY location), "
-    f"e AS (SELECT {_FORM.format(c='Entity')} AS form, MIN(Entity) AS entity FROM entity_list GROUP BY 1) "
-    f"SELECT n.location, e.entity, n.rows FROM n JOIN e ON {_FORM.format(c='n.location')} = e.form "
+    f"e AS (SELECT {name_form_sql('Entity')} AS form, MIN(Entity) AS entity FROM entity_list GROUP BY 1) "
+    f"SELECT n.location, e.entity, n.rows FROM n JOIN e ON {name_form_sql('n.location')} = e.form "
     "WHERE NOT EXISTS (SELECT 1 FROM entity_list x WHERE x.Entity = n.location)"
 )
 APPROX_HEAVY_LOCATIONS_SQL = (

@@ -20,6 +20,11 @@ def decimal_sql(col: str) -> str:
             f"THEN CAST({trimmed(col)} AS DOUBLE) END")
 
 
+def name_form_sql(col: str) -> str:
+    """Normal form of a name: composed Unicode, single inner spaces, lower case."""
+    return f"lower(regexp_replace({trimmed(f'nfc_normalize({col})')}, '\\s+', ' ', 'g'))"
+
+
 def quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
