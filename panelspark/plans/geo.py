@@ -181,14 +181,14 @@ def feature_name_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-def _num(expr: str) -> str:
+def number_sql(expr: str) -> str:
     t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
     return (f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
             f"THEN CAST({t} AS DOUBLE) END")
 
 
 def _value(measure_sql: str) -> str:
-    return f"COALESCE({_num(f'map_extract_value(record, {measure_sql})')}, 0)"
+    return f"COALESCE({number_sql(f'map_extract_value(record, {measure_sql})')}, 0)"
 
 
 RECORDS_SQL = (
@@ -256,7 +256,7 @@ GEOJSON_SCAN_SQL = (
 )
 FLATTEN_RECORDS_SQL = (
     RECORDS_SQL + "SELECT period, entity, map_extract_value(record, 'Code') AS code, "
-    + ", ".join(f"{_num(f'map_extract_value(record, {chr(39)}{m}{chr(39)})')} AS {V.column_name_of(m)}"
+    + ", ".join(f"{number_sql(f'map_extract_value(record, {chr(39)}{m}{chr(39)})')} AS {V.column_name_of(m)}"
                 for m in V.CAUSE_EXPORT_NAMES)
     + " FROM cur"
 )
