@@ -42,10 +42,14 @@ def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
     return df.withColumnRenamed(old, new)
 
 
-def select_measures(df: DataFrame, id_cols: Sequence[str] = (V.ENTITY, V.CODE, V.PERIOD)) -> list[str]:
-    """The numeric non-identifier columns of a panel, by name."""
-    return [f.name for f in df.schema.fields
-            if f.name not in id_cols and isinstance(f.dataType, T.NumericType)]
+def measure_names(df: DataFrame, id_cols: Sequence[str] = (V.ENTITY, V.CODE, V.PERIOD)) -> list[str]:
+    """The columns of a panel, typed or text, that do not identify its rows."""
+    return [c for c in df.columns if c not in id_cols]
+
+
+def select_measures(df: DataFrame, id_cols: Sequence[str] = (V.ENTITY, V.CODE, V.PERIOD)) -> DataFrame:
+    """The measures of a panel alone."""
+    return select_columns(df, measure_names(df, id_cols))
 
 
 def pad_null_columns(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,19 +60,19 @@ def flatten_records(spark: SparkSession, root: str) -> DataFrame:
     return G.flatten_records(current_records(spark, root))
 
 
-def period_entity_matrix(spark: SparkSession, root: str, measure: str | None = DEFAULT_MEASURE) -> DataFrame:
+def period_entity_matrix(spark: SparkSession, root: str, measure: str | None = DEFAULT_MEASURE,
+                         entities: Sequence[str] | None = None) -> DataFrame:
     """Periods down, entities across; a cell is one measure of the current record.
 
-    With `measure=None` a cell is the whole record (a map).  The entity
-    columns are the distinct entity names, which Spark gathers once to plan
-    the pivot; the pivot itself is a grouped aggregate on period.
+    With `measure=None` a cell is the whole record (a map).  Named `entities` become
+    columns.  Without them, all entities lie in blocks of bounded width: rows of
+    (period, block, cells), where `cells` maps the block's entities to their cells.
     """
-    current = current_records(spark, root)
     cell = F.col("record") if measure is None else G.record_value(F.col("record"), F.lit(measure))
-    entities = sorted(r.entity for r in current.select("entity").distinct().collect())
-    return (current.select("period", "entity", cell.alias("cell"))
-            .groupBy("period").pivot("entity", entities).agg(F.first("cell"))
-            .orderBy("period"))
+    cells = current_records(spark, root).select("period", "entity", cell.alias("cell"))
+    if entities is None:
+        return G.matrix_blocks(materialize(cells)).orderBy("period", "block")
+    return cells.groupBy("period").pivot("entity", list(entities)).agg(F.first("cell")).orderBy("period")
 
 
 # ---------------------------------------------------------------- features
@@ -245,12 +247,12 @@ CHOROPLETH_LAYER_SQL = (
     "SELECT feature_id, NAME, ISO_A2, value, matched, unit, label, height FROM ("
     + CHOROPLETH_ALL_LAYERS_SQL + f") WHERE measure = '{DEFAULT_MEASURE}' AND period = {DEFAULT_PERIOD}"
 )
-_POSITIONS = "len(regexp_extract_all(CAST(json_extract(feature, '$.geometry') AS VARCHAR), '\\[\\s*[-+0-9.]'))"
+POSITIONS_SQL = "len(regexp_extract_all(CAST(json_extract(feature, '$.geometry') AS VARCHAR), '\\[\\s*[-+0-9.]'))"
 GEOJSON_SCAN_SQL = (
     "SELECT feature_id, layer, json_extract_string(feature, '$.properties.NAME') AS NAME, "
     "json_extract_string(feature, '$.properties.ISO_A2') AS ISO_A2, "
     "json_extract_string(feature, '$.geometry.type') AS geometry_type, "
-    f"COALESCE({_POSITIONS}, 0) AS positions, "
+    f"COALESCE({POSITIONS_SQL}, 0) AS positions, "
     "COALESCE(json_extract(feature, '$.bbox') IS NOT NULL AND json_type(json_extract(feature, '$.bbox')) <> 'NULL', false) AS has_bbox "
     "FROM boundary_features"
 )
@@ -260,5 +262,5 @@ FLATTEN_RECORDS_SQL = (
                 for m in V.CAUSE_EXPORT_NAMES)
     + " FROM cur"
 )
-GEOJSON_SINK_SQL = (f"SELECT layer, COUNT(*) AS features, SUM(COALESCE({_POSITIONS}, 0)) AS positions "
+GEOJSON_SINK_SQL = (f"SELECT layer, COUNT(*) AS features, SUM(COALESCE({POSITIONS_SQL}, 0)) AS positions "
                     "FROM boundary_features GROUP BY layer")

@@ -31,8 +31,11 @@ def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",",
 
 
 def csv_scan_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read a headed CSV with every column as text."""
-    return _reader(spark, sep).csv(path)
+    """Read a headed CSV with every column as text.
+
+    All files must have the header of the first; another one is an error, not shifted columns.
+    """
+    return _reader(spark, sep).option("enforceSchema", False).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:

@@ -10,8 +10,7 @@ twice.
 * Yearly totals and current rows are combined within each micro-batch and added
   to a table of batches, which counts each of them once; reading the table
   combines them by key.  No state is held between micro-batches.
-* Row outputs of the validation (clean, quarantined) use the Parquet file sink,
-  whose commit log makes them exactly-once.
+* The validation uses the Parquet file sink, whose commit log makes it exactly-once.
 """
 
 from __future__ import annotations
@@ -89,17 +88,17 @@ def as_they_are(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- validation
 
 def stream_daily_validation(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
-    """Validate the feed as it streams: clean rows and quarantined rows to their own tables.
+    """Validate the feed as it streams, with clean and quarantined rows in folders of their own.
 
-    Both tables are exactly-once Parquet file sinks; returns the quarantine.
+    One stream writes the table `checked`, divided by `outcome`.  Returns the quarantine.
     """
     checked = D.validate_daily(read_feed_stream(spark, landing, files_per_batch))
-    failing = F.size("reasons") > 0
-    _run(checked.where(~failing).drop("reasons").writeStream.format("parquet")
-         .option("path", f"{out}/clean").outputMode("append"), f"{out}/_checkpoint_clean")
-    _run(checked.where(failing).writeStream.format("parquet")
-         .option("path", f"{out}/quarantine").outputMode("append"), f"{out}/_checkpoint_quarantine")
-    return spark.read.schema(checked.schema).parquet(f"{out}/quarantine").select(*QUARANTINE_COLUMNS)
+    outcome = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    checked = checked.withColumn("outcome", outcome)
+    _run(checked.writeStream.format("parquet").partitionBy("outcome")
+         .option("path", f"{out}/checked").outputMode("append"), f"{out}/_checkpoint")
+    written = spark.read.schema(checked.schema).parquet(f"{out}/checked")
+    return written.where("outcome = 'quarantine'").select(*QUARANTINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- current revisions

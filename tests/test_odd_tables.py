@@ -8,13 +8,14 @@ import pytest
 
 from tests.conftest import DATA_ROOT
 from tests.oracle import assert_same_rows
+from tests.test_conformed_and_files import CASES as CONFORMED
 from tests.test_daily_jobs import CASES as DAILY
 from tests.test_geo_jobs import CASES as GEO
 from tests.test_panel_jobs import CASES as PANEL
 from tests.test_series_jobs import CASES as SERIES
 
 ODD = os.path.join(DATA_ROOT, "odd")
-ALL = [(c[0], c[1]) for c in PANEL + DAILY + GEO + SERIES]
+ALL = [(c[0], c[1]) for c in PANEL + CONFORMED + DAILY + GEO + SERIES]
 
 
 @pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd tables beside the test data")

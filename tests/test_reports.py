@@ -7,17 +7,29 @@ import math
 from pyspark.sql import functions as F
 
 from panelspark import vocabulary as V
+from panelspark.operators.geo import matrix_blocks
 from panelspark.plans import geo, models, series
 
 
 def test_period_entity_matrix_has_a_column_per_entity(spark, sf0001):
-    m = geo.period_entity_matrix(spark, sf0001)
     entities = {r.entity for r in geo.current_records(spark, sf0001).select("entity").distinct().collect()}
+    m = geo.period_entity_matrix(spark, sf0001, entities=sorted(entities))
     assert set(m.columns) == {"period"} | entities
     periods = [r.period for r in m.select("period").collect()]
     assert periods == sorted(periods) and len(periods) == len(set(periods))
 
 
+def test_matrix_blocks_hold_every_cell_and_can_be_written(spark, tmp_path):
+    # Made-up names, two of which differ in case only.
+    cells = [(p, e, float(i)) for p in (2000, 2001) for i, e in enumerate(["Aba", "ABA", "Bebu", "Cado"])]
+    blocks = matrix_blocks(spark.createDataFrame(cells, "period int, entity string, cell double"), width=2)
+    blocks.write.parquet(str(tmp_path / "blocks"))
+    rows = spark.read.parquet(str(tmp_path / "blocks")).collect()
+    assert sorted((r.period, e, c) for r in rows for e, c in r.cells.items()) == sorted(cells)
+    block_of = {(e, r.block) for r in rows for e in r.cells}
+    assert len(block_of) == 4
+
+
 def test_trend_stationarity_report_one_row_per_measure(spark, sf0001):
     rows = series.trend_stationarity_report(spark, sf0001).collect()
     assert sorted(r.measure for r in rows) == sorted(V.MEASURES)

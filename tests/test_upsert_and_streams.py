@@ -109,7 +109,7 @@ def test_stream_validation_and_late_reports(spark, sf001, tmp_path):
     _land(spark, sf001, landing, parts=3)
     quarantine = S.stream_daily_validation(spark, landing, str(tmp_path / "checked"), files_per_batch=2)
     assert_same_rows(quarantine, daily_jobs.DAILY_FEED_VALIDATION_SQL, sf001)
-    clean = spark.read.parquet(str(tmp_path / "checked" / "clean"))
+    clean = spark.read.parquet(str(tmp_path / "checked" / "checked")).where("outcome = 'clean'")
     assert clean.count() + quarantine.count() == spark.read.parquet(landing).count()
     totals = S.stream_late_reports(spark, landing, str(tmp_path / "late"), files_per_batch=1)
     assert_same_rows(totals, LATE_SQL, sf001)
