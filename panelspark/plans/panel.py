@@ -17,7 +17,7 @@ from panelspark import vocabulary as V
 from panelspark.functions.parsing import parse_period
 from panelspark.operators import panel as P
 from panelspark.plans.sql_parts import (
-    ANNUAL_CAST_SQL, CAUSE_LIST, MEASURE_LIST, PANEL_CTE, period_sql, quoted, sums, unpivot_sql,
+    ANNUAL_CAST_SQL, MEASURE_LIST, PANEL_CTE, period_sql, sums, unpivot_sql,
 )
 from panelspark.session import run_dir
 from panelspark.sources.csv import csv_scan_inferred, csv_sink
