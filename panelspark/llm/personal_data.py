@@ -151,7 +151,8 @@ def discover(mentions: DataFrame) -> DataFrame:
     seeds = F.countDistinct(F.when(F.col("seed") >= 0, F.col("value")))
     enough = edges.groupBy("pattern").agg(seeds.alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("pattern")
     edges = stored(edges.join(enough, "pattern"), "personal_data")
-    scores = edges.where("seed >= 0").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
+    known = edges.where("seed >= 0").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
+    scores = known
     sizes = edges.groupBy("pattern").agg(F.count("value").alias("size"))
     for _ in range(SCORING_ROUNDS):
         patterns = (
@@ -164,7 +165,7 @@ def discover(mentions: DataFrame) -> DataFrame:
             edges.where("seed < 0").join(patterns, "pattern").groupBy("value", "kind")
             .agg((1 - F.exp(doubt)).alias("score"))
         )
-        scores = scores.where("score = 1").union(learnt.where("score < 1"))
+        scores = known.union(learnt)
     sure = patterns.where(F.col("confidence") >= LEAST_CONFIDENCE).select("pattern", F.col("kind").alias("told"), "confidence")
     return (
         mentions.where("kind < 0").select("doc_id", "start", "end", F.explode("patterns").alias("pattern"))

@@ -128,6 +128,16 @@ def test_sure_contexts_find_numbers_of_unknown_form(spark):
     assert hidden[0]["text"] == "please call me at <PHONE> today" == hidden[30]["text"] and hidden[32]["text"] is None
 
 
+def test_a_number_in_many_contexts_makes_them_surer(spark):
+    """One unseen number in 30 contexts is so sure that its score rounds to 1."""
+    mentions = []
+    for i in range(30):
+        values = [(3, f"seed {i} {j}") for j in range(9)] + [(-1, "everywhere"), (-1, f"only here {i}")]
+        mentions += [(len(mentions) + j, kind, 0, 9, value, [f"context {i} _"]) for j, (kind, value) in enumerate(values)]
+    rows = spark.createDataFrame(mentions, "doc_id long, kind int, start int, end int, value string, patterns array<string>")
+    assert personal_data.discover(rows).where("kind = 3").count() == 60
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     draw, texts = random.Random(4), [None, "", "one", "ONE", "one two"]
     for _ in range(25):
