@@ -32,8 +32,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: What may be an identifier of unknown form: marks and letters after a digit, seven digits at least.
-_NUMBER = re.compile(r"(?<![\w(+.@-])\(?[0-9][\w().@-]++")
+#: A group of an identifier of unknown form: a digit, with marks and letters after it.
+_GROUP = re.compile(r"(?<![\w(+.@-])\(?[0-9][\w().@-]*+")
+_PLAIN_GROUP = re.compile(r"[0-9().-]*[0-9)]")
+#: Digits of an identifier of unknown form at least, and at most if it has blanks, as in the longest card numbers.
+LEAST_DIGITS, MOST_SPACED_DIGITS = 7, 19
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -77,14 +80,34 @@ def spans_by_form(text: str) -> list[Span]:
     return spans
 
 
+def _numbers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Where identifiers of unknown form may be, outside the sorted places that are `taken`.
+
+    One may start at any group of digits.  A group with too few digits goes on with the
+    groups that follow it after single blanks, until one has enough digits of its own.
+    """
+    groups, passed = [], 0
+    for m in _GROUP.finditer(text):
+        start, end = m.start(), m.start() + len(m.group().rstrip(".-(@"))
+        while passed < len(taken) and taken[passed][1] <= start:
+            passed += 1
+        if passed == len(taken) or end <= taken[passed][0]:
+            groups.append((start, end, len(_digits(m.group())), bool(_PLAIN_GROUP.fullmatch(text, start, end))))
+    for i, (start, end, digits, plain) in enumerate(groups):
+        last = digits
+        while plain and last < LEAST_DIGITS and (i := i + 1) < len(groups):
+            after, to, last, plain = groups[i]
+            if not plain or after != end + 1 or text[end] != " " or digits + last > MOST_SPACED_DIGITS:
+                break
+            end, digits = to, digits + last
+        if digits >= LEAST_DIGITS:
+            yield start, end
+
+
 def _mentions(text: str, spans: list[Span]) -> list[dict]:
     """Seeds and possible identifiers with the words around them."""
-    found = list(spans)
     taken = sorted((start, end) for _, start, end in spans)
-    for m in _NUMBER.finditer(text):
-        start, end = m.start(), m.end() - (len(m.group()) - len(m.group().rstrip(".-(@")))
-        if len(_digits(text[start:end])) >= 7 and not any(a < end and start < b for a, b in taken):
-            found.append((-1, start, end))
+    found = spans + [(-1, start, end) for start, end in _numbers(text, taken)]
     mentions = []
     for kind, start, end in found:
         left = text[max(0, start - 80) : start].lower().split()[-2:]

@@ -128,6 +128,18 @@ def test_sure_contexts_find_numbers_of_unknown_form(spark):
     assert hidden[0]["text"] == "please call me at <PHONE> today" == hidden[30]["text"] and hidden[32]["text"] is None
 
 
+def test_sure_contexts_find_numbers_with_blanks(spark):
+    """Made-up phone and card numbers in groups, next to other numbers."""
+    numbers = ["(499) 555-7001", "499 555 7001", "(499) 555 7001", "499-555-7001", "4111 1111 1111 1112", "20 7946 0958"]
+    texts = [f"please call me at +1 (499) 555-65{i:02d} today" for i in range(90)]
+    texts += [f"please call me at {number} today" for number in numbers]
+    texts += ["please call me at (499) 555-7003 24 hours", "in room 12 of 2019 (499) 555-7004", "please call me at 12 30 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = rows_by_id(personal_data.redact(docs))
+    assert [hidden[90 + i]["text"] for i in range(len(numbers))] == ["please call me at <PHONE> today"] * len(numbers)
+    assert [hidden[i]["text"] for i in (96, 97, 98)] == ["please call me at <PHONE> 24 hours", *texts[97:]]
+
+
 def test_a_number_in_many_contexts_makes_them_surer(spark):
     """One unseen number in 30 contexts is so sure that its score rounds to 1."""
     mentions = []
