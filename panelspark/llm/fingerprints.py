@@ -5,9 +5,9 @@ of its edges.  Whether a run is chosen depends on its own words alone.  So two d
 choose the same anchors in every passage they share, wherever it stands and whatever
 surrounds it, while most other runs are left out.
 
-A fingerprint holds the ANCHORS smallest anchor hashes.  The share that two fingerprints
-have in common among their smallest hashes estimates the likeness of the whole anchor
-sets.  All of it runs as column expressions.
+A fingerprint holds every anchor of a text with its place, so a shared passage can be
+found and placed however long the texts are.  Likeness is the share of the anchors of two
+texts that both have.  All of it runs as column expressions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from panelspark.llm.corpus import id_and_text, read_corpus
 
 K, S = 4, 2
-ANCHORS = 128
+#: What separates words, as the pattern `\s` has it.
+BLANKS = " \t\n\v\f\r"
 #: Documents in a block when looking for the next one, and blocks at most.
 BLOCK_ROWS, MOST_BLOCKS = 2000, 50_000
 
@@ -34,7 +35,7 @@ def _let(value: Column, use) -> Column:
 
 
 def syncmers(text: Column) -> Column:
-    """Hashes of the closed syncmers of a text, smallest first, ANCHORS at most.
+    """All closed syncmers of a text in its order: `position`, the first word's number from 0, and `hash`.
 
     A text without a syncmer, such as one of fewer than K words, is one anchor as a whole.
     """
@@ -48,28 +49,27 @@ def syncmers(text: Column) -> Column:
             smallest = F.least(*(r[str(i)] for i in range(inner)))
             return (r["0"] == smallest) | (r[str(inner - 1)] == smallest)
 
-        anchors = _let(hashes, lambda h: F.transform(
-            F.filter(_runs(h, inner), at_an_edge), lambda r: F.xxhash64(*(r[str(i)] for i in range(inner)))
-        ))
+        def anchor(position: Column, value: Column) -> Column:
+            return F.struct(position.alias("position"), value.alias("hash"))
+
+        anchors = _let(hashes, lambda h: F.array_compact(F.transform(_runs(h, inner), lambda r, at: F.when(
+            at_an_edge(r), anchor(at, F.xxhash64(*(r[str(i)] for i in range(inner))))
+        ))))
         return _let(anchors, lambda a: F.when(F.size(a) > 0, a).otherwise(
-            F.array(F.xxhash64(F.array_join(words, " ")))
+            F.array(anchor(F.lit(0), F.xxhash64(F.array_join(words, " "))))
         ))
 
-    found = _let(F.split(F.trim(text), r"\s+"), chosen)
-    return F.slice(F.array_sort(F.array_distinct(found)), 1, ANCHORS)
+    return _let(F.split(F.trim(text, F.lit(BLANKS)), r"\s+"), chosen)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common hashes among the smallest of two fingerprints together, from 0 to 1."""
-    return _let(
-        F.slice(F.array_sort(F.array_union(a, b)), 1, ANCHORS),
-        lambda smallest: F.size(F.array_intersect(F.array_intersect(a, b), smallest)) / F.size(smallest),
-    )
+    """Share of the different hashes of two fingerprints that both have, from 0 to 1."""
+    return F.size(F.array_intersect(a["hash"], b["hash"])) / F.size(F.array_union(a["hash"], b["hash"]))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as hexadecimal numbers joined by blanks."""
-    return F.array_join(F.transform(fingerprint, F.hex), " ")
+    """The hashes of a fingerprint as hexadecimal numbers joined by blanks."""
+    return F.array_join(F.transform(fingerprint["hash"], F.hex), " ")
 
 
 def with_next_text(rows: DataFrame) -> DataFrame:
@@ -117,9 +117,13 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents, compared with an edited copy and with the next document."""
+    """Fingerprints of all documents, compared with an edited copy and with the next document.
+
+    `positions` and `edited_positions` have the word at which each anchor begins.
+    """
     return compare_with_next(read_corpus(spark, root)).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("fingerprint")).alias("fingerprint"),
         as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next",
+        F.col("fingerprint.position").alias("positions"), F.col("edited_fingerprint.position").alias("edited_positions"),
     )

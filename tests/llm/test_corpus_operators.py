@@ -209,6 +209,17 @@ def test_fingerprints_follow_the_shared_part(odd, spark, sf001):
     assert 0.5 < np.mean([r["near_edited"] for r in rows]) < 0.7 and np.mean([r["near_next"] for r in rows]) < 0.05
 
 
+def test_fingerprints_place_a_short_passage_in_long_texts(spark):
+    draw = random.Random(6)
+    one, other, passage = ([f"w{draw.randrange(10**6)}" for _ in range(n)] for n in (20_000, 9_000, 50))
+    texts = ["\n" + " ".join(one[:7_000] + passage + one[7_000:]), " ".join(other[:400] + passage + other[400:])]
+    found = rows_by_id(fingerprints.compare_with_next(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    first, second = ({a["hash"]: a["position"] for a in found[i]["fingerprint"]} for i in (0, 1))
+    shared = first.keys() & second.keys()
+    assert len(shared) > 10 and {(first[h] - 7_000, second[h] - 400) for h in shared} <= {(i, i) for i in range(47)}
+    assert found[0]["near_next"] == len(shared) / len(first.keys() | second.keys())
+
+
 @pytest.mark.parametrize("job, label, least", [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.9)])
 def test_classifiers_hold_on_rows_they_never_saw(spark, sf001, job, label, least):
     labels = rows_by_id(spark.read.parquet(f"{sf001}/labels.parquet"))
