@@ -24,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.corpus import id_and_text, read_corpus, stored
-from panelspark.llm.labels import is_held_out, training_labels
+from panelspark.llm.corpus import id_and_text, join_listed, read_corpus, stored
+from panelspark.llm.labels import is_held_out, permitted_labels, training_labels
 
-#: Most documents to learn from: labelled ones, toxic ones among them, and unlabelled ones.
+#: Most documents to fit the weights on: labelled ones, toxic ones among them, and unlabelled ones.
 LABELLED_ROWS, TOXIC_ROWS, UNLABELLED_ROWS = 20_000, 2_000, 6_000
-#: A feature is in this share of toxic texts at least, and so many times as common there as elsewhere.
-FEATURES, LEAST_SHARE, LIFT = 300, 0.01, 3
+#: A feature is in so many different toxic texts at least, and so many times as common there as in all texts.
+FEATURES, LEAST_TEXTS, LIFT = 300, 3, 3
 STEPS, RATE, DECAY = 400, 0.05, 1e-4
 BEGINNINGS = (4, 5, 6, 7)
 MEMO_WORDS = 400_000
@@ -107,41 +107,79 @@ def fit_from_positive(toxic: np.ndarray, others: np.ndarray, prior: float) -> tu
     return weights[:-1], float(weights[-1])
 
 
-def _choose_features(texts: DataFrame) -> list[int]:
-    """Features that most surely occur in more toxic texts than their usual share."""
-
-    @F.pandas_udf("array<long>")
-    def features_of(column: pd.Series) -> pd.Series:
-        return column.map(lambda text: sorted(set().union(*map(word_features, set(text.split())))))
-
-    toxic, others = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each feature is, and in how many toxic ones, summed for a task as far as memory allows."""
+    known: dict[str, set[int]] = {}
+    texts, toxic = Counter(), Counter()
+
+    def counted() -> pa.RecordBatch:
+        columns = [list(texts), list(texts.values()), [toxic[feature] for feature in texts]]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["feature", "texts", "toxic"])
+
+    for batch in batches:
+        for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+            found = set()
+            for word in set(text.as_py().split()):
+                if word not in known:
+                    known[word] = word_features(word)
+                found |= known[word]
+            texts.update(found)
+            if is_toxic:
+                toxic.update(found)
+            if len(known) >= MEMO_WORDS:
+                known.clear()
+            if len(texts) >= MEMO_WORDS:
+                yield counted()
+                texts.clear()
+                toxic.clear()
+    yield counted()
+
+
+def _choose_features(docs: DataFrame, toxic_ids: DataFrame) -> list[int]:
+    """Features that most surely occur in more toxic texts than their usual share.
+
+    All documents count, and equal texts count once.
+    """
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    different = stored(
+        rows.select("doc_id", "row", F.xxhash64("text").alias("same"))
+        .join(toxic_ids.select("doc_id", F.lit(1).alias("toxic")).distinct(), "doc_id", "left")
+        .groupBy("same").agg(F.min("row").alias("row"), F.coalesce(F.max("toxic"), F.lit(0)).alias("toxic"))
+        .select("row", "toxic"), "toxicity",
+    )
+    n, toxic = different.agg(F.count("row"), F.sum("toxic")).first()
     if not toxic:
         return []
-    share, usual = F.col("toxic") / toxic, (F.col("others") + 1) / (others + 2)
+    share, usual = F.col("toxic") / toxic, (F.col("texts") + 1) / (n + 2)
     chosen = (
-        texts.select("toxic", F.explode(features_of("text")).alias("feature"))
-        .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("others"))
-        .where((F.col("toxic") >= max(3, toxic * LEAST_SHARE)) & (share >= LIFT * usual))
+        join_listed(rows, different, "row").select("text", "toxic")
+        .mapInArrow(_count_features, "feature long, texts long, toxic long")
+        .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .where((F.col("toxic") >= LEAST_TEXTS) & (share >= LIFT * usual))
         .orderBy(F.desc((share - usual) / F.sqrt(usual)), "feature").limit(FEATURES)
     )
     return [row["feature"] for row in chosen.select("feature").collect()]
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> ToxicityModel:
-    """Learn from documents labelled toxic and from a sample of all documents as unlabelled text.
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, column: str = "toxic",
+    labelled_rows: int = LABELLED_ROWS, toxic_rows: int = TOXIC_ROWS, unlabelled_rows: int = UNLABELLED_ROWS,
+) -> ToxicityModel:
+    """Learn from documents labelled toxic and from all documents as unlabelled text.
 
-    The share of toxic texts is taken from the labels.  All samples are bounded.
+    Features are chosen by counts over all documents and labels.  The weights are fitted,
+    and the share of toxic texts is taken, on samples of the given sizes at most.
     """
-    labelled = training_labels(labels, column, LABELLED_ROWS)
+    labelled = training_labels(labels, column, labelled_rows)
     n, positive = labelled.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     prior = min(0.5, (positive + 1) / (n + 2))
-    toxic_ids = labelled.where("label = 1").limit(TOXIC_ROWS).select("doc_id", F.lit(1).alias("toxic"))
+    toxic_ids = labelled.where("label = 1").limit(toxic_rows).select("doc_id", F.lit(1).alias("toxic"))
     other_ids = (
-        docs.select("doc_id", F.lit(0).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_ROWS)
+        docs.select("doc_id", F.lit(0).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled_rows)
     )
     chosen = F.broadcast(toxic_ids.union(other_ids))  # bounded by the two limits
     texts = stored(docs.join(chosen, "doc_id").select("doc_id", "toxic", "text"), "toxicity").repartition(16, "doc_id")
-    features = _choose_features(texts)
+    features = _choose_features(docs, permitted_labels(labels, column).where("label = 1"))
 
     @F.pandas_udf("array<float>")
     def described(column: pd.Series) -> pd.Series:

@@ -228,6 +228,17 @@ def test_classifiers_hold_on_rows_they_never_saw(spark, sf001, job, label, least
     assert np.mean([r["predicted"] == labels[r["doc_id"]][label] for r in held]) > least
 
 
+def test_features_are_counted_over_all_texts_and_copies_once(spark):
+    """Made-up words: the rare one is in few toxic texts, the copied one in many copies of a single text."""
+    texts = [f"vile{'' if i % 100 else ' seldom'} text number n{i}" for i in range(600)] + ["vile copied text"] * 300
+    texts += [f"kind words number n{i}" for i in range(2_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 900)) for i in range(len(texts))], "doc_id long, toxic int")
+    features = set(toxicity.fit_toxicity_model(docs, labels, toxic_rows=50, unlabelled_rows=50).features)
+    assert zlib.crc32(b"vile.") in features and zlib.crc32(b"seldom.") in features
+    assert zlib.crc32(b"copied.") not in features
+
+
 def test_empty_tables_give_empty_results(odd, spark):
     none = odd.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
