@@ -192,7 +192,7 @@ def _search(rows: DataFrame, anchors: DataFrame, blocks: int, count: int, scale:
                         [pa.array(np.concatenate(c)) for c in zip(*found)], ["anchor_id", "target", "id", "score"]
                     )
 
-    ordered = dealt.repartition(blocks, "block").sortWithinPartitions("block", "asks", "id", "label", "vector")
+    ordered = dealt.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asks", "id", "label", "vector")
     best = Window.partitionBy("anchor_id", "target").orderBy(F.desc("score"), "id")
     return (
         ordered.mapInArrow(search, "anchor_id long, target int, id long, score long")

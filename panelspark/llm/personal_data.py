@@ -197,13 +197,19 @@ def discover(mentions: DataFrame) -> DataFrame:
     )
 
 
-def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The same rows with each span of personal data replaced by its kind, as in `<EMAIL>`.
 
     Where spans overlap, the one that begins first is replaced as a whole, and the rest
-    of the other with it.  A null text stays null.  Ids are expected to be unique.
+    of the other with it.  A null text stays null.  Spans follow from the text alone, so ids
+    may repeat or be null.
     """
-    spans = find_personal_data(docs, id_col, text_col).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
+    key = F.sha2(F.coalesce(text_col, F.lit("")), 256)
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    spans = (
+        find_personal_data(keyed, "key").where(F.size("spans") > 0)
+        .groupBy(F.col("doc_id").alias("text_key")).agg(F.any_value("spans").alias("spans"))
+    )
 
     @F.udf("string", useArrow=True)
     def replaced(text: str, spans: list) -> str:
@@ -216,9 +222,10 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             done = max(done, end)
         return "".join([*parts, text[done:]])
 
-    text = F.when(F.size("_spans") > 0, replaced(text_col, "_spans")).otherwise(F.col(text_col))
-    joined = docs.join(spans, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn(text_col, text).select(docs.columns)
+    joined = docs.select(F.struct("*").alias("row"), key.alias("key")).join(spans, F.col("key") == F.col("text_key"), "left")
+    text = F.col("row")[text_col]
+    text = F.when(F.col("spans").isNotNull(), replaced(text, "spans")).otherwise(text)
+    return joined.select(*((text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:

@@ -51,7 +51,7 @@ def frequent_words(texts: DataFrame) -> list[str]:
     top = (
         words.groupBy("sketch_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {SKETCH_WORDS})").alias("sketch"))
-        .groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_WORDS})").alias("sketch"))
+        .groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_WORDS})").alias("sketch"))
         .select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {TABLE_WORDS})")).alias("top"))
     )
     return [row.item for row in top.select("top.item").collect()]

@@ -249,3 +249,12 @@ def test_empty_tables_give_empty_results(odd, spark):
         toxicity.score_toxicity(none, labels),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_redaction_keeps_one_row_for_each_whatever_the_ids(spark):
+    texts = ["Write to a@b.example now", "Write to a@b.example now", "A text that has no mail address at all", None]
+    ids = [1, 1, 1, None]
+    table = spark.createDataFrame([(*row, "kept") for row in zip(ids, texts)], "doc_id long, text string, _id string")
+    found = sorted(map(tuple, personal_data.redact(table).collect()), key=str)
+    wanted = ["Write to <EMAIL> now", "Write to <EMAIL> now", texts[2], None]
+    assert found == sorted(((i, t, "kept") for i, t in zip(ids, wanted)), key=str)
