@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark import vocabulary as V
-from panelspark.operators.map_sources import document_problems, feature_problems
+from panelspark.operators.map_sources import document_problems, feature_problems, json_object
 from panelspark.plans import conformed, daily, files, map_sources
 from panelspark.sources.csv import csv_sink
 from panelspark.sources.documents import nested_json_scan
@@ -68,6 +68,20 @@ def test_numbers_of_documents_stay_as_written(spark):
     assert row.record == {"Code": "1", "a": "20.0", "b": "1e3", "c": "-11917412.5", "d": None, "e": "x: 5"}
 
 
+def test_texts_of_documents_survive_beside_numbers(spark):
+    record = r'{"Code": ": 7", "A \" 5": "x\": 20.0", "a": 20.0, "b": -1e3, "c": null, "d": "6"}'
+    body = '{"2007": {"Land: 1": %s}}' % record
+    docs = spark.createDataFrame([(1, None, body)], "doc_id long, published_at timestamp, body string")
+    assert [row["record"] for row in nested_json_scan(docs).collect()] == [
+        {"Code": ": 7", 'A " 5': 'x": 20.0', "a": "20.0", "b": "-1e3", "c": None, "d": "6"}]
+
+
+def test_only_one_whole_object_passes_as_a_document(spark):
+    texts = ['{"a": {}}', ' {"a": 1} ', '{"a": {}}] junk', '{"a": {}}}', '{"a": 1}, {"b": 2}', '{"a": 1} x', "[1]", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, body string")
+    assert {row["id"] for row in rows.where(json_object(F.col("body")).isNotNull()).collect()} == {0, 1}
+
+
 def test_panel_from_csv_takes_its_measures_from_the_header(spark, tmp_path):
     # Made-up exports; `frostbite` is a cause that no list names.
     annual = spark.createDataFrame([("A;b", None, "2007", "2.5", "n/a"), ('"Q"\nr', "Q", "x", "", "3")],

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators import stationarity as ST
+from panelspark.operators.series import yearly_arrays
 from panelspark.plans import series as J
+from panelspark.sources.tables import read_annual_causes
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -30,6 +32,11 @@ def _ramp(spark):
     return spark.createDataFrame([("ramp", [1.0, 2.0, 3.0, 4.0, 5.0])], "k string, y array<double>")
 
 
+def test_series_are_spread_over_tasks(spark, sf001):
+    arrays = yearly_arrays(read_annual_causes(spark, sf001))
+    assert arrays.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_ramp_acf_and_portmanteau(spark):
     rows = {r.lag: r.acf for r in ST.acf(_ramp(spark), ["k"]).collect()}
     assert rows[1] == pytest.approx(0.4) and rows[2] == pytest.approx(-0.1)
