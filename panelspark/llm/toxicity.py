@@ -34,6 +34,8 @@ FEATURES, LEAST_TEXTS, LIFT = 300, 3, 3
 STEPS, RATE, DECAY = 400, 0.05, 1e-4
 BEGINNINGS = (4, 5, 6, 7)
 MEMO_WORDS = 400_000
+#: Bits of the map that tells which features are in enough toxic texts; a power of two.
+MARKS = 1 << 23
 
 _MARKS = re.compile(r"[\W\d_]+")
 
@@ -107,32 +109,62 @@ def fit_from_positive(toxic: np.ndarray, others: np.ndarray, prior: float) -> tu
     return weights[:-1], float(weights[-1])
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each feature is, and in how many toxic ones, summed for a task as far as memory allows."""
-    known: dict[str, set[int]] = {}
-    texts, toxic = Counter(), Counter()
-
-    def counted() -> pa.RecordBatch:
-        columns = [list(texts), list(texts.values()), [toxic[feature] for feature in texts]]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["feature", "texts", "toxic"])
-
-    for batch in batches:
-        for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            found = set()
-            for word in set(text.as_py().split()):
-                if word not in known:
-                    known[word] = word_features(word)
-                found |= known[word]
-            texts.update(found)
-            if is_toxic:
-                toxic.update(found)
-            if len(known) >= MEMO_WORDS:
-                known.clear()
-            if len(texts) >= MEMO_WORDS:
-                yield counted()
-                texts.clear()
-                toxic.clear()
-    yield counted()
+def _feature_counter(marked: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that counts in how many texts each feature is, and in how many toxic ones.
+
+    It sums for a task as far as memory allows, and leaves out features that are not marked.
+    """
+
+    def wanted(word: str) -> set[int]:
+        found = word_features(word)
+        return found if marked is None else {f for f in found if marked[f % MARKS >> 3] >> (f & 7) & 1}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, set[int]] = {}
+        texts, toxic = Counter(), Counter()
+
+        def counted() -> pa.RecordBatch:
+            columns = [list(texts), list(texts.values()), [toxic[feature] for feature in texts]]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["feature", "texts", "toxic"])
+
+        for batch in batches:
+            for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+                found = set()
+                for word in set(text.as_py().split()):
+                    if word not in known:
+                        known[word] = wanted(word)
+                    found |= known[word]
+                texts.update(found)
+                if is_toxic:
+                    toxic.update(found)
+                if len(known) >= MEMO_WORDS:
+                    known.clear()
+                if len(texts) >= MEMO_WORDS:
+                    yield counted()
+                    texts.clear()
+                    toxic.clear()
+        yield counted()
+
+    return count
+
+
+def _mark_toxic_features(docs: DataFrame, toxic_ids: DataFrame) -> np.ndarray:
+    """A bit for every feature that is in enough toxic texts to be chosen.
+
+    Features share the MARKS bits by their remainder, so the map has one size whatever the
+    corpus holds.  A feature marked by chance is counted like the others and then not chosen.
+    """
+    bits = (
+        docs.join(toxic_ids.select("doc_id").distinct(), "doc_id").select("text", F.lit(1).alias("toxic"))
+        .mapInArrow(_feature_counter(), "feature long, texts long, toxic long")
+        .groupBy("feature").agg(F.sum("toxic").alias("toxic")).where(F.col("toxic") >= LEAST_TEXTS)
+        .select((F.col("feature") % MARKS).alias("bit"))
+        .groupBy(F.expr("bit div 8").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("bits"))
+        .toPandas()
+    )
+    marked = np.zeros(MARKS // 8, "u1")
+    marked[bits["byte"].to_numpy("i8")] = bits["bits"].to_numpy("u1")
+    return marked
 
 
 def _choose_features(docs: DataFrame, toxic_ids: DataFrame) -> list[int]:
@@ -153,7 +185,7 @@ def _choose_features(docs: DataFrame, toxic_ids: DataFrame) -> list[int]:
     share, usual = F.col("toxic") / toxic, (F.col("texts") + 1) / (n + 2)
     chosen = (
         join_listed(rows, different, "row").select("text", "toxic")
-        .mapInArrow(_count_features, "feature long, texts long, toxic long")
+        .mapInArrow(_feature_counter(_mark_toxic_features(docs, toxic_ids)), "feature long, texts long, toxic long")
         .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") >= LEAST_TEXTS) & (share >= LIFT * usual))
         .orderBy(F.desc((share - usual) / F.sqrt(usual)), "feature").limit(FEATURES)
