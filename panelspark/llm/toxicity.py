@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.corpus import id_and_text, join_listed, read_corpus, stored
@@ -34,7 +34,7 @@ FEATURES, LEAST_TEXTS, LIFT = 300, 3, 3
 STEPS, RATE, DECAY = 400, 0.05, 1e-4
 BEGINNINGS = (4, 5, 6, 7)
 MEMO_WORDS = 400_000
-#: Bits of the map that tells which features are in enough toxic texts; a power of two.
+#: Bits of the maps that tell which texts are toxic, and which features are in enough of them.
 MARKS = 1 << 23
 
 _MARKS = re.compile(r"[\W\d_]+")
@@ -148,25 +148,44 @@ def _feature_counter(marked: np.ndarray | None = None) -> Callable[[Iterator[pa.
     return count
 
 
-def _mark_toxic_features(docs: DataFrame, toxic_ids: DataFrame) -> np.ndarray:
-    """A bit for every feature that is in enough toxic texts to be chosen.
+def _marked(values: DataFrame, value: Column) -> np.ndarray:
+    """Bytes with a bit for every value: a map of MARKS bits, whatever number of values there is.
 
-    Features share the MARKS bits by their remainder, so the map has one size whatever the
-    corpus holds.  A feature marked by chance is counted like the others and then not chosen.
+    Values share the bits by their remainder, so some others seem to be marked too.
     """
     bits = (
-        docs.join(toxic_ids.select("doc_id").distinct(), "doc_id").select("text", F.lit(1).alias("toxic"))
-        .mapInArrow(_feature_counter(), "feature long, texts long, toxic long")
-        .groupBy("feature").agg(F.sum("toxic").alias("toxic")).where(F.col("toxic") >= LEAST_TEXTS)
-        .select((F.col("feature") % MARKS).alias("bit"))
-        .groupBy(F.expr("bit div 8").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("bits"))
-        .toPandas()
+        values.select(F.pmod(value, F.lit(MARKS)).alias("bit")).groupBy(F.expr("bit div 8").alias("byte"))
+        .agg(F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("bits")).toPandas()
     )
     marked = np.zeros(MARKS // 8, "u1")
     marked[bits["byte"].to_numpy("i8")] = bits["bits"].to_numpy("u1")
     return marked
 
 
+def _mark_toxic_features(docs: DataFrame, toxic_ids: DataFrame) -> np.ndarray:
+    """The features that are in enough toxic texts to be chosen, as a map of bits.
+
+    Both the toxic texts and their features are told by such a map, so no text is shuffled.
+    What is marked by chance is counted like the others and then not chosen.
+    """
+    doc = F.xxhash64(F.col("doc_id").cast("string"))
+    toxic, count = _marked(toxic_ids, doc), _feature_counter()
+
+    def count_toxic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def is_toxic(batch: pa.RecordBatch) -> pa.Array:
+            place = batch["place"].to_numpy()
+            return pa.array(toxic[place >> 3] >> (place & 7) & 1 == 1)
+
+        yield from count(batch.filter(is_toxic(batch)) for batch in batches)
+
+    frequent = (
+        docs.select("text", F.lit(1).alias("toxic"), F.pmod(doc, F.lit(MARKS)).alias("place"))
+        .mapInArrow(count_toxic, "feature long, texts long, toxic long")
+        .groupBy("feature").agg(F.sum("toxic").alias("toxic")).where(F.col("toxic") >= LEAST_TEXTS)
+    )
+    return _marked(frequent, F.col("feature"))
+
+
 def _choose_features(docs: DataFrame, toxic_ids: DataFrame) -> list[int]:
     """Features that most surely occur in more toxic texts than their usual share.
 
