@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from panelspark import vocabulary as V
 from panelspark.operators import panel as P
 from panelspark.operators import series as S
 from panelspark.operators import stationarity as ST
+from panelspark.operators.daily import current_revisions
 from panelspark.plans.panel import merged_panel
 from panelspark.plans.sql_parts import ANNUAL_CAST_SQL, quoted
 from panelspark.session import materialize
-from panelspark.sources.tables import read_annual_causes
+from panelspark.sources.tables import read_annual_causes, read_daily_reports
 
 KEYS = [V.ENTITY, "measure"]
 
@@ -39,12 +42,12 @@ def acf(spark: SparkSession, root: str) -> DataFrame:
 
 def ljung_box(spark: SparkSession, root: str) -> DataFrame:
     """Ljung-Box test at lags 6 and 12 per training series."""
-    return ST.portmanteau(training_series(spark, root), KEYS, (6, 12), "ljung_box")
+    return ST.portmanteau(training_series(spark, root), KEYS, (6, 12), "ljung_box").drop("acf")
 
 
 def box_pierce(spark: SparkSession, root: str) -> DataFrame:
     """Box-Pierce test at lags 6 and 12 per training series."""
-    return ST.portmanteau(training_series(spark, root), KEYS, (6, 12), "box_pierce")
+    return ST.portmanteau(training_series(spark, root), KEYS, (6, 12), "box_pierce").drop("acf")
 
 
 def adf_test(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +55,25 @@ def adf_test(spark: SparkSession, root: str) -> DataFrame:
     return ST.adf_test(training_series(spark, root), KEYS)
 
 
+def daily_rhythm(spark: SparkSession, root: str, lags: Sequence[int] = (1, 7, 28, 365), unit_root_lag: int = 7) -> DataFrame:
+    """Weekly and yearly rhythm and a unit root in the daily deaths of every location.
+
+    One row per location and lag: autocorrelation, Ljung-Box test up to the lag, and the unit-root
+    test of the location.  Series not fit for the tests have a status that says why, and nulls.
+    """
+    current = current_revisions(read_daily_reports(spark, root))
+    series = materialize(S.daily_arrays(current.select("location", "date_", "new_deaths"), 2 * max(lags)))
+    fit = series.where("status = 'ok'")
+    tests = ST.portmanteau(fit, [V.ENTITY], lags)
+    roots = ST.adf_test(fit, [V.ENTITY], unit_root_lag).select(
+        V.ENTITY, F.col("stat").alias("adf_stat"), F.col("pvalue").alias("adf_pvalue"))
+    return (series.select(V.ENTITY, F.explode(F.lit(list(lags))).alias("lag"), "n", "status")
+            .join(tests, [V.ENTITY, "lag"], "left").join(roots, V.ENTITY, "left")
+            .select(V.ENTITY, "lag", "n", "status", "acf", "stat",
+                    F.when(F.col("pvalue") < 1e-12, 0.0).otherwise(F.col("pvalue")).alias("pvalue"),
+                    "adf_stat", "adf_pvalue"))
+
+
 def measure_trend_series(spark: SparkSession, root: str, last_train: int = V.LAST_TRAIN_YEAR) -> DataFrame:
     """(measure, first_year, last_year, y): each measure's yearly totals of the training years."""
     trends = P.measure_trends(merged_panel(spark, root)).where(F.col(V.PERIOD) <= last_train)

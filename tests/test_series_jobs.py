@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators import stationarity as ST
-from panelspark.operators.series import yearly_arrays
+from panelspark.operators.series import daily_arrays, yearly_arrays
 from panelspark.plans import series as J
 from panelspark.sources.tables import read_annual_causes
 from tests.oracle import assert_same_rows
@@ -101,3 +101,53 @@ def test_adf_job_covers_nonconstant_series(spark, sf001):
     series = J.training_series(spark, sf001).where(F.array_max("y") != F.array_min("y"))
     assert got.count() == series.count()
     assert got.where(F.col("stat").isNull()).count() == 0
+
+
+def test_chi_square_tail_matches_published_values(spark):
+    # Upper 5 % and 1 % points of the chi-square distribution, as tables print them.
+    points = {1: (3.841459, 6.634897), 2: (5.991465, 9.210340), 5: (11.070498, 15.086272), 7: (14.067140, 18.475307),
+              12: (21.026070, 26.216967), 100: (124.342113, 135.806723)}
+    for dof, (five, one) in points.items():
+        row = spark.range(1).select(*[ST.chi2_tail(F.lit(x), dof) for x in (five, one, 0.0)]).first()
+        assert tuple(row) == pytest.approx((0.05, 0.01, 1.0), abs=1e-7)
+    small = [0.01, 0.5, 2.0, 5.99, 6.0, 6.01, 40.0]
+    got = spark.range(1).select(*[ST.chi2_tail(F.lit(x), 1) for x in small]).first()
+    assert tuple(got) == pytest.approx([math.erfc(math.sqrt(x / 2)) for x in small], rel=1e-10)
+
+
+def test_chosen_lags_and_short_series(spark):
+    rng = np.random.default_rng(5)
+    y = np.cumsum(rng.normal(size=60))
+    series = spark.createDataFrame([("walk", y.tolist()), ("short", [1.0, 2.0, 4.0])], "k string, y array<double>")
+    rows = {(r.k, r.lag): r for r in ST.portmanteau(series, ["k"], (1, 5)).collect()}
+    c = y - y.mean()
+    r = [float(c[k:] @ c[:60 - k] / (c @ c)) for k in range(6)]
+    assert rows["walk", 5].stat == pytest.approx(60 * 62 * sum(r[k] ** 2 / (60 - k) for k in range(1, 6)))
+    assert rows["walk", 1].acf == pytest.approx(r[1])
+    assert rows["short", 5].stat is None and rows["short", 5].pvalue is None and rows["short", 1].stat is not None
+    assert ST.acf(series, ["k"], 4).groupBy("k").count().orderBy("k").collect() == [("short", 3), ("walk", 5)]
+
+    adf = {r.k: r for r in ST.adf_test(series, ["k"], lag=3).collect()}
+    dy = np.diff(y)
+    x = np.array([[1, y[t - 1], dy[t - 2], dy[t - 3], dy[t - 4]] for t in range(4, 60)])
+    beta, ssr, *_ = np.linalg.lstsq(x, dy[3:], rcond=None)
+    error = math.sqrt(ssr[0] / (56 - 5) * np.linalg.inv(x.T @ x)[1, 1])
+    assert adf["walk"].stat == pytest.approx(beta[1] / error) and adf["walk"].used_lag == 3
+    assert adf["short"].stat is None
+
+
+def test_daily_arrays_fill_gaps_and_tell_unfit_series(spark):
+    rows = [("ok", 1, 1.0), ("ok", 2, None), ("ok", 3, float("nan")), ("ok", 4, 7.0), ("ok", 5, 2.0), ("ok", None, 9.0),
+            ("gapped", 1, 1.0), ("gapped", 17, 2.0), ("short", 1, 1.0), ("same", 1, 3.0), ("same", 9, 3.0), ("none", 1, None)]
+    table = spark.createDataFrame(rows, "location string, day int, deaths double").select(
+        "location", F.date_from_unix_date("day").alias("date_"), "deaths")
+    got = {r.location: r for r in daily_arrays(table, 4).collect()}
+    assert {k: (r.n, r.status) for k, r in got.items()} == {
+        "ok": (5, "ok"), "gapped": (17, "gapped"), "short": (1, "short"), "same": (9, "constant")}
+    assert got["ok"].y == pytest.approx([1, 3, 5, 7, 2])
+
+
+def test_daily_rhythm_has_a_row_for_every_lag(spark, sf001):
+    rows = J.daily_rhythm(spark, sf001, (1, 7)).collect()
+    assert len(rows) == len({(r.location, r.lag) for r in rows}) and {r.lag for r in rows} == {1, 7}
+    assert all((r.stat is not None) == (r.status == "ok") for r in rows) and any(r.status == "ok" for r in rows)
