@@ -105,3 +105,31 @@ def excess_deaths(panel: DataFrame, base: tuple[int, int] = (2015, 2019), years:
         .withColumn("excess_percent", F.when(F.col("expected") > 0, 100 * F.col("excess") / F.col("expected")))
         .drop("seen")
     )
+
+
+def regional_rates(panel: DataFrame, daily: DataFrame, names: DataFrame, groups: DataFrame) -> DataFrame:
+    """Deaths per 100,000 inhabitants by region, year and measure, and for the `World`.
+
+    Built from areas alone: what `groups` lists (regions, income groups) would count people
+    twice.  An area belongs to the continent published last for it.  It counts for a measure
+    when it has a value and a population in that year, so both sums cover the same people.
+    """
+    known = (daily.groupBy(V.ENTITY, F.year("date_").alias(V.PERIOD))
+             .agg(F.max(F.when(F.col("population") > 0, F.col("population"))).alias("population"),
+                  F.min(F.when(F.col("continent").isNotNull(), F.struct(
+                      (-F.unix_micros("last_updated")).alias("age"), "continent"))).alias("latest"))
+             .join(names, V.ENTITY))
+    regions = known.groupBy("entity").agg(F.min("latest")["continent"].alias("region")).where("region IS NOT NULL")
+    areas = regions.withColumn("form", name_normal_form("entity")).join(
+        groups.select(name_normal_form("Entity").alias("form")), "form", "left_anti").drop("form")
+    people = (known.groupBy("entity", V.PERIOD).agg(F.max("population").alias("population"))
+              .where("population IS NOT NULL").join(areas, "entity"))
+    sums = (panel.join(people, ["entity", V.PERIOD]).groupBy("region", V.PERIOD).agg(*[
+        F.struct(F.count(q(m)).alias("areas"), F.sum(q(m)).alias("deaths"),
+                 F.sum(F.when(q(m).isNotNull(), F.col("population"))).alias("population")).alias(m) for m in V.MEASURES]))
+    cells = sums.select("region", V.PERIOD, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), q(m).alias("sums")) for m in V.MEASURES]))).where("sums.areas > 0")
+    return (cells.withColumn("region", F.explode(F.array("region", F.lit("World"))))
+            .groupBy("region", V.PERIOD, "measure")
+            .agg(*[F.sum(f"sums.{c}").alias(c) for c in ("areas", "deaths", "population")])
+            .withColumn("rate", 100_000 * F.col("deaths") / F.col("population")))

@@ -108,6 +108,38 @@ def rolling_rates(daily: DataFrame, days: int = 7) -> DataFrame:
     ).withColumn("per_million", F.when(F.col("population") > 0, F.col("average") * 1_000_000 / F.col("population")))
 
 
+def death_waves(rates: DataFrame, least: float = 1.0, gap: int = 14) -> DataFrame:
+    """Waves of deaths in the rows of `rolling_rates`: when each began, peaked and ended.
+
+    Days of at least `least` deaths per million that are at most `gap` days apart are one
+    wave; waves of fewer than `gap` days are left out.  A wave is `ongoing` when the last
+    row of its location is at most `gap` days later.  Every day between two such days
+    counts in `deaths`.  All windows and groups share one shuffle by location.
+    """
+    place = Window.partitionBy("location")
+    by_day = place.orderBy("date_")
+    high = F.when(F.col("per_million") >= least, F.col("date_"))
+    before, until_now, from_now = (
+        by_day.rowsBetween(Window.unboundedPreceding, -1), by_day.rowsBetween(Window.unboundedPreceding, 0),
+        by_day.rowsBetween(0, Window.unboundedFollowing))
+    days = (rates.withColumn("high", high)
+            .withColumn("previous", F.last("high", ignorenulls=True).over(before))
+            .withColumn("next", F.first("high", ignorenulls=True).over(from_now))
+            .withColumn("last_row", F.max("date_").over(place)))
+    starts = F.col("high").isNotNull() & F.coalesce(F.date_diff("high", "previous") > gap, F.lit(True))
+    inside = F.col("high").isNotNull() | (F.date_diff("next", "previous") <= gap)
+    waves = (days.withColumn("run", F.count(F.when(starts, 1)).over(until_now)).where(inside)
+             .groupBy("location", "run")
+             .agg(F.min("date_").alias("start_date"), F.max("date_").alias("end_date"),
+                  F.max(F.struct("per_million", (-F.unix_date("date_")).alias("day"))).alias("top"),
+                  F.coalesce(F.sum("deaths"), F.lit(0.0)).alias("deaths"), F.max("last_row").alias("last_row"))
+             .withColumn("days", F.date_diff("end_date", "start_date") + 1).where(F.col("days") >= gap))
+    return waves.select(
+        "location", F.row_number().over(place.orderBy("start_date")).alias("wave"), "start_date", "end_date", "days",
+        F.date_from_unix_date(-F.col("top.day")).alias("peak_date"), F.col("top.per_million").alias("peak"), "deaths",
+        (F.date_diff("last_row", "end_date") <= gap).alias("ongoing"))
+
+
 def year_rollup(daily: DataFrame) -> DataFrame:
     """Yearly death totals per location: (Year, location, covid_death)."""
     return (daily

@@ -8,15 +8,25 @@ from panelspark import vocabulary as V
 from panelspark.operators import conformed as C
 from panelspark.plans.sql_parts import decimal_sql, name_form_sql, period_sql, quoted, unpivot_sql
 from panelspark.session import materialize
-from panelspark.sources.tables import read_annual_causes, read_daily_reports, read_entity_list
+from panelspark.sources.tables import read_annual_causes, read_area_groups, read_daily_reports, read_entity_list
+
+
+def _names(spark: SparkSession, root: str) -> DataFrame:
+    """The entity that each spelling in either source means, stored because several steps join it."""
+    spellings = read_daily_reports(spark, root).select(V.ENTITY).union(read_annual_causes(spark, root).select(V.ENTITY))
+    return materialize(C.entity_names(spellings, read_entity_list(spark, root)))
 
 
 def conformed_panel(spark: SparkSession, root: str) -> DataFrame:
     """One row per entity and year from both sources, spellings unified, every death counted once."""
-    annual, daily = read_annual_causes(spark, root), read_daily_reports(spark, root)
-    spellings = daily.select(V.ENTITY).union(annual.select(V.ENTITY))
-    names = materialize(C.entity_names(spellings, read_entity_list(spark, root)))  # both sources are joined with it
-    return C.conform(annual, daily, names)
+    return C.conform(read_annual_causes(spark, root), read_daily_reports(spark, root), _names(spark, root))
+
+
+def regional_death_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths per 100,000 inhabitants by cause for every region and the world, built from areas."""
+    daily, names = read_daily_reports(spark, root), _names(spark, root)
+    panel = C.conform(read_annual_causes(spark, root), daily, names)
+    return C.regional_rates(panel, daily, names, read_area_groups(spark, root))
 
 
 def cause_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +79,17 @@ EXCESS_DEATHS_SQL = (
     "SELECT entity, year, causes, expected, covid_death, observed, observed - expected AS excess, "
     "CASE WHEN expected > 0 THEN 100 * (observed - expected) / expected END AS excess_percent FROM both_sides"
 )
+REGIONAL_DEATH_RATES_SQL = (
+    _PANEL + f", long AS ({unpivot_sql('conformed', 'entity, year')}), "
+    "reports AS (SELECT entity, d.* FROM daily_reports d JOIN names ON location = name), "
+    "regions AS (SELECT entity, first(continent ORDER BY last_updated DESC, continent) AS region FROM reports "
+    "WHERE continent IS NOT NULL GROUP BY 1), "
+    f"areas AS (SELECT * FROM regions WHERE {name_form_sql('entity')} NOT IN (SELECT {name_form_sql('Entity')} FROM area_groups)), "
+    "people AS (SELECT entity, year(date_) AS year, max(population) AS population FROM reports "
+    "WHERE population > 0 AND date_ IS NOT NULL GROUP BY 1, 2), "
+    "cells AS (SELECT region, l.year, measure, value, population FROM long l JOIN areas USING (entity) "
+    "JOIN people p ON p.entity = l.entity AND p.year = l.year WHERE value IS NOT NULL), "
+    "twice AS (SELECT * FROM cells UNION ALL SELECT 'World', year, measure, value, population FROM cells) "
+    "SELECT region, year, measure, count(*) AS areas, sum(value) AS deaths, CAST(sum(population) AS BIGINT) AS population, "
+    "100000 * sum(value) / sum(population) AS rate FROM twice GROUP BY 1, 2, 3"
+)

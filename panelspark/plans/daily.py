@@ -93,6 +93,11 @@ def rolling_death_rates(spark: SparkSession, root: str) -> DataFrame:
     return D.rolling_rates(read_daily_reports(spark, root))
 
 
+def death_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Waves of deaths in every location: when each began, peaked and ended, and how many people died."""
+    return D.death_waves(D.rolling_rates(read_daily_reports(spark, root)))
+
+
 def daily_year_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Yearly death totals per location over every published row."""
     return D.year_rollup(read_daily_reports(spark, root))
@@ -204,6 +209,20 @@ ROLLING_DEATH_RATES_SQL = (
     "ROWS UNBOUNDED PRECEDING) AS population FROM days) "
     "SELECT *, CASE WHEN population > 0 THEN average * 1000000 / population END AS per_million FROM rated"
 )
+DEATH_WAVES_SQL = (
+    f"WITH r AS ({ROLLING_DEATH_RATES_SQL}), "
+    "high AS (SELECT location, date_, date_ - lag(date_) OVER (PARTITION BY location ORDER BY date_) AS apart "
+    "FROM r WHERE per_million >= 1), "
+    "runs AS (SELECT *, sum(CASE WHEN apart <= 14 THEN 0 ELSE 1 END) OVER (PARTITION BY location ORDER BY date_) AS run FROM high), "
+    "waves AS (SELECT location, min(date_) AS start_date, max(date_) AS end_date FROM runs GROUP BY location, run "
+    "HAVING max(date_) - min(date_) + 1 >= 14), "
+    "ends AS (SELECT location, max(date_) AS last_row FROM r GROUP BY 1) "
+    "SELECT location, CAST(row_number() OVER (PARTITION BY location ORDER BY start_date) AS INTEGER) AS wave, start_date, "
+    "end_date, CAST(end_date - start_date + 1 AS INTEGER) AS days, first(date_ ORDER BY per_million DESC NULLS LAST, date_) AS peak_date, "
+    "max(per_million) AS peak, coalesce(sum(deaths), 0) AS deaths, any_value(last_row) - end_date <= 14 AS ongoing "
+    "FROM waves JOIN r USING (location) JOIN ends USING (location) WHERE date_ BETWEEN start_date AND end_date "
+    "GROUP BY location, start_date, end_date"
+)
 DAILY_YEAR_ROLLUP_SQL = (
     "SELECT CAST(year(date_) AS INTEGER) AS Year, location, "
     "SUM(CASE WHEN isnan(new_deaths) THEN NULL ELSE new_deaths END) AS covid_death "

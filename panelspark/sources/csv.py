@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 #: Stands for null while a file is read, so that a quoted empty text stays a text.
@@ -30,12 +35,35 @@ def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",",
     return reader.option("inferSchema", True).csv(path)
 
 
+def _files_by_header(spark: SparkSession, path: str, sep: str) -> list[tuple[list[str], list[str]]]:
+    """The different headers among the files, each with its files, in the order of the file names.
+
+    A header is the first line of a file, so column names must not hold line breaks.  The driver
+    gets a line per header and the names of the files.
+    """
+    first_lines = (
+        spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                     F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
+        .where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+        .groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).orderBy(F.col("files")[0])
+    )
+    return [(next(csv.reader([row["header"].removeprefix("\ufeff")], delimiter=sep)), [unquote(f) for f in row["files"]])
+            for row in first_lines.collect()]
+
+
 def csv_scan_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read a headed CSV with every column as text.
+    """Read headed CSV files with every column as text.
 
-    All files must have the header of the first; another one is an error, not shifted columns.
+    Files may differ in their headers: columns are matched by name, and a column that a
+    file lacks is null in its rows.  The columns of the first file come first.
     """
-    return _reader(spark, sep).option("enforceSchema", False).csv(path)
+    reader = _reader(spark, sep).option("enforceSchema", False)
+    groups = _files_by_header(spark, path, sep)
+    if len(groups) < 2:
+        return reader.csv(path)
+    parts = [reader.schema(StructType([StructField(name, StringType()) for name in header])).csv(files)
+             for header, files in groups]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelspark import vocabulary as V
 from panelspark.operators.map_sources import document_problems, feature_problems, json_object
 from panelspark.plans import conformed, daily, files, map_sources
-from panelspark.sources.csv import csv_sink
+from panelspark.sources.csv import csv_scan_strings, csv_sink
 from panelspark.sources.documents import nested_json_scan
 from panelspark.sources.geojson import geojson_sink
 from panelspark.sources.tables import read_annual_causes, read_daily_reports, read_entity_list
@@ -20,6 +20,7 @@ CASES = [
     (conformed.conformed_panel, conformed.CONFORMED_PANEL_SQL),
     (conformed.cause_ranking, conformed.CAUSE_RANKING_SQL),
     (conformed.excess_deaths, conformed.EXCESS_DEATHS_SQL),
+    (conformed.regional_death_rates, conformed.REGIONAL_DEATH_RATES_SQL),
     (daily.rolling_death_rates, daily.ROLLING_DEATH_RATES_SQL),
     (map_sources.map_source_validation, map_sources.MAP_SOURCE_VALIDATION_SQL),
     (map_sources.source_disagreements, map_sources.SOURCE_DISAGREEMENTS_SQL),
@@ -114,3 +115,17 @@ def test_map_from_files_reports_what_does_not_parse(spark, tmp_path, period, dra
     assert {r.NAME: r.value for r in rows} == drawn
     rejects = spark.read.parquet(str(tmp_path / "out" / "rejects")).collect()
     assert len(rejects) == 1 and "doc_id=1" in rejects[0].file
+
+
+def test_csv_files_may_differ_in_their_headers(spark, tmp_path):
+    # Made-up exports: a later one has moved a column and added one.
+    folder = tmp_path / "ex ports"
+    folder.mkdir()
+    (folder / "a.csv").write_text('location;year;malaria\n"A;b";2007;1\n"two\nlines";2008;2\n')
+    (folder / "b.csv").write_text('year;location;"frost;bite";malaria\n2009;C;7;3\n')
+    (folder / "c.csv").write_text("location;year;malaria\nD;2010;4\n")
+    (folder / "d.csv").write_text("")
+    rows = csv_scan_strings(spark, str(folder), ";")
+    assert rows.columns == ["location", "year", "malaria", "frost;bite"]
+    assert {tuple(r) for r in rows.collect()} == {
+        ("A;b", "2007", "1", None), ("two\nlines", "2008", "2", None), ("C", "2009", "3", "7"), ("D", "2010", "4", None)}

@@ -14,6 +14,7 @@ CASES = [
     (J.latest_daily_revisions, J.LATEST_DAILY_REVISIONS_SQL),
     (J.daily_revision_history, J.DAILY_REVISION_HISTORY_SQL),
     (J.daily_monthly_series, J.DAILY_MONTHLY_SERIES_SQL),
+    (J.death_waves, J.DEATH_WAVES_SQL),
     (J.daily_year_rollup, J.DAILY_YEAR_ROLLUP_SQL),
     (J.location_year_coverage, J.LOCATION_YEAR_COVERAGE_SQL),
     (J.location_spelling_variants, J.LOCATION_SPELLING_VARIANTS_SQL),
