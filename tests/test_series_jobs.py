@@ -151,3 +151,13 @@ def test_daily_rhythm_has_a_row_for_every_lag(spark, sf001):
     rows = J.daily_rhythm(spark, sf001, (1, 7)).collect()
     assert len(rows) == len({(r.location, r.lag) for r in rows}) and {r.lag for r in rows} == {1, 7}
     assert all((r.stat is not None) == (r.status == "ok") for r in rows) and any(r.status == "ok" for r in rows)
+
+
+def test_many_lags_give_the_same_statistics_as_few(spark):
+    y = np.cumsum(np.random.default_rng(7).normal(size=90)).tolist()
+    series = spark.createDataFrame([("walk", y), ("short", y[:5])], "k string, y array<double>")
+    few = {(r.k, r.lag): r for r in ST.portmanteau(series, ["k"], (3, 7)).collect()}
+    many = {(r.k, r.lag): r for r in ST.portmanteau(series, ["k"], (3, 7, 60)).collect()}
+    for key in few:
+        assert many[key].stat == (few[key].stat and pytest.approx(few[key].stat))
+    assert many["walk", 60].pvalue is not None and many["short", 60].stat is None
