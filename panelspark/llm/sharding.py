@@ -70,7 +70,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 17, id_col
         placed.groupBy("shard", "bucket").count()
         .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     )
-    return placed.join(starts, ["shard", "bucket"]).select(
+    # One short row a bucket, sent to the records: joined by key, every text would be shuffled again.
+    return placed.join(F.broadcast(starts), ["shard", "bucket"]).select(
         "record", F.col("shard").cast("int").alias("shard"), (F.col("start") + F.col("place")).alias("slot")
     )
 

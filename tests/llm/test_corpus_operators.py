@@ -100,6 +100,16 @@ def test_sharding_keeps_records_and_only_moves_to_a_new_shard(odd):
     assert all(grown[r["record"]["doc_id"]] in (r["shard"], 3) for r in found)
 
 
+def test_sharding_shuffles_texts_only_once(spark, odd):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a table of many buckets
+    try:
+        plan = sharding.shuffle_into_shards(odd, 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_personal_data_by_form_equals_plain_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
