@@ -121,7 +121,7 @@ def death_waves(rates: DataFrame, least: float = 1.0, gap: int = 14) -> DataFram
     high = F.when(F.col("per_million") >= least, F.col("date_"))
     before, until_now, from_now = (
         by_day.rowsBetween(Window.unboundedPreceding, -1), by_day.rowsBetween(Window.unboundedPreceding, 0),
-        by_day.rowsBetween(0, Window.unboundedFollowing))
+        by_day.rowsBetween(0, gap))  # a row is a day, and a day further off ends the wave
     days = (rates.withColumn("high", high)
             .withColumn("previous", F.last("high", ignorenulls=True).over(before))
             .withColumn("next", F.first("high", ignorenulls=True).over(from_now))

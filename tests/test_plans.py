@@ -58,3 +58,8 @@ def test_sink_window_is_partitioned_by_shard(spark, sf001):
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow\b", line)]
     assert windows and all("_shard" in w for w in windows)
     assert "Exchange hashpartitioning(_shard" in plan
+
+
+def test_death_waves_look_ahead_a_bounded_number_of_days(spark, sf001):
+    # A window from each row to the last one reads all later rows again for every row.
+    assert "currentrow$(), unboundedfollowing$()" not in _plan(daily.death_waves(spark, sf001))
