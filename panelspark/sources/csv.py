@@ -14,6 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 #: Stands for null while a file is read, so that a quoted empty text stays a text.
 _NO_TEXT = "\u0000"
 
+#: Rows in a written file at most.  A quoted field may hold line breaks, so one task reads a whole file.
+ROWS_PER_FILE = 500_000
+
 
 def _reader(spark: SparkSession, sep: str) -> DataFrameReader:
     """A reader of what `csv_sink` writes: quotes doubled, line breaks within quotes."""
@@ -73,6 +76,7 @@ def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:
     quotes inside are escaped by doubling, as RFC 4180 readers expect.
     """
     (df.write.option("header", True)
+       .option("maxRecordsPerFile", ROWS_PER_FILE)
        .option("sep", sep)
        .option("quote", '"')
        .option("escape", '"')

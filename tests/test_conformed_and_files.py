@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelspark import vocabulary as V
 from panelspark.operators.map_sources import document_problems, feature_problems, json_object
 from panelspark.plans import conformed, daily, files, map_sources
+from panelspark.sources import csv as csv_files
 from panelspark.sources.csv import csv_scan_strings, csv_sink
 from panelspark.sources.documents import nested_json_scan
 from panelspark.sources.geojson import geojson_sink
@@ -129,3 +130,10 @@ def test_csv_files_may_differ_in_their_headers(spark, tmp_path):
     assert rows.columns == ["location", "year", "malaria", "frost;bite"]
     assert {tuple(r) for r in rows.collect()} == {
         ("A;b", "2007", "1", None), ("two\nlines", "2008", "2", None), ("C", "2009", "3", "7"), ("D", "2010", "4", None)}
+
+
+def test_csv_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    csv_sink(spark.range(35).coalesce(1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 4
+    assert csv_scan_strings(spark, str(tmp_path / "out")).count() == 35
