@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelspark import vocabulary as V
 from panelspark.operators import daily as D
+from panelspark.session import open_files
 from panelspark.sources.batches import add_batch, read_batches
 
 QUARANTINE_COLUMNS = [f.name for f in V.DAILY_SCHEMA.fields] + ["reasons"]
@@ -95,8 +96,9 @@ def stream_daily_validation(spark: SparkSession, landing: str, out: str, files_p
     checked = D.validate_daily(read_feed_stream(spark, landing, files_per_batch))
     outcome = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     checked = checked.withColumn("outcome", outcome)
-    _run(checked.writeStream.format("parquet").partitionBy("outcome")
-         .option("path", f"{out}/checked").outputMode("append"), f"{out}/_checkpoint")
+    with open_files(spark, 2):
+        _run(checked.writeStream.format("parquet").partitionBy("outcome")
+             .option("path", f"{out}/checked").outputMode("append"), f"{out}/_checkpoint")
     written = spark.read.schema(checked.schema).parquet(f"{out}/checked")
     return written.where("outcome = 'quarantine'").select(*QUARANTINE_COLUMNS)
 

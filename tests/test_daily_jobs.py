@@ -7,6 +7,7 @@ import math
 import pytest
 
 from panelspark.plans import daily as J
+from panelspark.session import open_files
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
@@ -80,3 +81,14 @@ def test_validation_writes_clean_and_quarantine(spark, sf001, tmp_path):
     counts = {r.rule: r.rows for r in spark.read.parquet(f"{out}/rule_counts").collect()}
     assert set(counts) <= {"null_date", "untrimmed_location", "nan_deaths"}
     assert sum(counts.values()) >= quarantine.count()
+
+
+def test_rows_are_divided_without_sorting_them(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "id % 2 AS part")
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with open_files(spark, 2):
+        rows.coalesce(1).write.partitionBy("part").parquet(str(tmp_path / "out"))
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name) == before
+    assert spark.read.parquet(str(tmp_path / "out")).where("part = 1").count() == 500
