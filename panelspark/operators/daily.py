@@ -1,10 +1,10 @@
 """Operators over the daily feed: validation, current revisions, coverage, series.
 
 The feed is landed as published: exact repeats, re-publications of a day with
-other numbers, late rows, NaN deaths and variant spellings of names.  Every
-operator here is a grouped aggregate with map-side partial aggregation, so a
-location holding a large share of the rows is pre-reduced in each task before
-the shuffle.
+other numbers, late rows, NaN deaths and variant spellings of names.  Rows are
+grouped by location and day or year, so a location holding a large share of the
+rows is shared by many tasks.  Totals and counts are added up in each task before
+the shuffle; the choice of a day's row is made after it (see `by_location_and_day`).
 """
 
 from __future__ import annotations
@@ -41,13 +41,22 @@ def validate_daily(daily: DataFrame) -> DataFrame:
     return daily.withColumn("reasons", failed_rules(daily_rule_checks()))
 
 
+def by_location_and_day(daily: DataFrame) -> DataFrame:
+    """Dated rows, with all of a location and day in one partition.
+
+    The greatest struct of a group is found by sorting.  Without this shuffle, each task
+    would first sort all the rows that it reads, and hold them in memory, though few of
+    them share a day; after it, only the rows of a partition are sorted.
+    """
+    return daily.where(F.col("date_").isNotNull()).repartition("location", "date_")
+
+
 def current_revisions(daily: DataFrame) -> DataFrame:
     """The current row of every (location, day): greatest `last_updated` wins.
 
     Rows tied on `last_updated` are resolved by the larger `new_deaths`, null
     and NaN counting lowest; identical ties collapse to one row.  Rows with
-    no date are left out.  A hash aggregate of a struct maximum, partial on
-    the map side, rather than a sort-based window over each day.
+    no date are left out.
     """
     has_value = F.col("new_deaths").isNotNull() & ~F.isnan(F.col("new_deaths"))
     rest = [c for c in DAILY_COLUMNS if c not in ("location", "date_", "last_updated")]
@@ -56,7 +65,7 @@ def current_revisions(daily: DataFrame) -> DataFrame:
         F.when(has_value, F.col("new_deaths")).alias("_d"),
         *[F.col(c) for c in rest],
     )
-    best = (daily.where(F.col("date_").isNotNull())
+    best = (by_location_and_day(daily)
             .groupBy("location", "date_")
             .agg(F.max(rank).alias("_best")))
     return best.select(*[
@@ -171,11 +180,11 @@ def revision_history(daily: DataFrame) -> DataFrame:
     publications counts distinct publication times (exact repeats share
     one); the first version is the earliest publication (ties: smaller
     deaths, NaN and null lowest) and the current one follows the current-row
-    rule.  Both are struct extremes of one grouped aggregate, partial per task.
+    rule.  Both are struct extremes of one grouped aggregate.
     """
     has_value = F.col("new_deaths").isNotNull() & ~F.isnan(F.col("new_deaths"))
     d = F.when(has_value, F.col("new_deaths"))
-    per_time = (daily.where(F.col("date_").isNotNull())
+    per_time = (by_location_and_day(daily)
                 .groupBy("location", "date_", "last_updated")
                 .agg(F.max(F.struct(has_value.alias("_has"), d.alias("_d"))).alias("_hi"),
                      F.min(F.struct(has_value.alias("_has"), d.alias("_d"))).alias("_lo")))

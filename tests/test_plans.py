@@ -63,3 +63,9 @@ def test_sink_window_is_partitioned_by_shard(spark, sf001):
 def test_death_waves_look_ahead_a_bounded_number_of_days(spark, sf001):
     # A window from each row to the last one reads all later rows again for every row.
     assert "currentrow$(), unboundedfollowing$()" not in _plan(daily.death_waves(spark, sf001))
+
+
+@pytest.mark.parametrize("job", [daily.latest_daily_revisions, daily.daily_revision_history])
+def test_daily_rows_are_sorted_only_after_they_are_dealt_out(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange hashpartitioning"):]
