@@ -99,21 +99,25 @@ def rolling_rates(daily: DataFrame, days: int = 7) -> DataFrame:
 
     Days without a report get a row too, from the first to the last day of a location, and
     count 0 in the average.  The population is the one reported last.  Rows are reduced to
-    one per location and day before the windows, which share one shuffle by location.
+    one per location and day before the windows, which share one shuffle by location and
+    one sort; days without a report are laid out only after them.
     """
-    reported = (daily.where(F.col("date_").isNotNull()).groupBy("location", "date_")
-                .agg(F.max(F.struct("last_updated", clean_double("new_deaths").alias("deaths")))["deaths"].alias("reported"),
+    columns = daily.select("location", "date_", "last_updated", clean_double("new_deaths").alias("deaths"), "population")
+    reported = (by_location_and_day(columns).groupBy("location", "date_")
+                .agg(F.max(F.struct("last_updated", "deaths"))["deaths"].alias("reported"),
                      F.max("population").alias("known")))
     by_day = Window.partitionBy("location").orderBy("date_")
-    last_gap_day = F.coalesce(F.date_sub(F.lead("date_").over(by_day), 1), F.col("date_"))
-    every_day = (reported.withColumn("until", last_gap_day)
-                 .select("location", F.col("date_").alias("seen"), "reported", "known",
-                         F.explode(F.sequence("date_", "until")).alias("date_"))
-                 .withColumn("deaths", F.when(F.col("date_") == F.col("seen"), F.col("reported"))))
-    recent = F.sum("deaths").over(by_day.rowsBetween(1 - days, 0))
+    seen = reported.select(
+        "location", F.col("date_").alias("seen"), "reported",
+        F.coalesce(F.date_sub(F.lead("date_").over(by_day), 1), F.col("date_")).alias("until"),
+        F.collect_list(F.struct("date_", "reported")).over(by_day.rowsBetween(1 - days, 0)).alias("recent"),
+        F.last("known", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("population"))
+    every_day = seen.select("*", F.explode(F.sequence("seen", "until")).alias("date_"))
+    recent = F.filter("recent", lambda r: r["date_"] > F.date_sub("date_", days))
+    total = F.aggregate(recent, F.lit(0.0), lambda t, r: t + F.coalesce(r["reported"], F.lit(0.0)))
     return every_day.select(
-        "location", "date_", "deaths", (F.coalesce(recent, F.lit(0.0)) / days).alias("average"),
-        F.last("known", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("population"),
+        "location", "date_", F.when(F.col("date_") == F.col("seen"), F.col("reported")).alias("deaths"),
+        (total / days).alias("average"), "population",
     ).withColumn("per_million", F.when(F.col("population") > 0, F.col("average") * 1_000_000 / F.col("population")))
 
 

@@ -69,3 +69,8 @@ def test_death_waves_look_ahead_a_bounded_number_of_days(spark, sf001):
 def test_daily_rows_are_sorted_only_after_they_are_dealt_out(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
+def test_rolling_rates_sort_once_after_each_shuffle(spark, sf001):
+    plan = _plan(daily.rolling_death_rates(spark, sf001))
+    assert [part.count("Sort [") for part in plan.split("Exchange hashpartitioning")] == [1, 1, 0]
