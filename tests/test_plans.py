@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelspark.operators import stationarity
 from panelspark.plans import daily, geo, panel, series
 
 
@@ -74,3 +76,11 @@ def test_daily_rows_are_sorted_only_after_they_are_dealt_out(spark, sf001, job):
 def test_rolling_rates_sort_once_after_each_shuffle(spark, sf001):
     plan = _plan(daily.rolling_death_rates(spark, sf001))
     assert [part.count("Sort [") for part in plan.split("Exchange hashpartitioning")] == [1, 1, 0]
+
+
+@pytest.mark.parametrize("test", [stationarity.portmanteau], ids=lambda test: test.__name__)
+def test_values_of_a_series_are_computed_once(spark, test):
+    years = F.sequence(F.lit(1), F.lit(20))
+    made = spark.range(3).select("id", F.transform(years, lambda t: F.hypot(t, F.col("id"))).alias("y"))
+    plan = test(made, ["id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("HYPOT(") == 1

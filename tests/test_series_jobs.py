@@ -161,3 +161,24 @@ def test_many_lags_give_the_same_statistics_as_few(spark):
     for key in few:
         assert many[key].stat == (few[key].stat and pytest.approx(few[key].stat))
     assert many["walk", 60].pvalue is not None and many["short", 60].stat is None
+
+
+def test_odd_series(spark):
+    """Null, empty and constant series give no rows; repeated and null keys have rows for each series."""
+    walk, nan = [1.0, 2.0, 4.0], float("nan")
+    series = spark.createDataFrame([
+        ("null", None), ("empty", []), ("one", [3.0]), ("constant", [2.0] * 9), ("hole", [1.0, None, 4.0]),
+        ("nan", [1.0, nan, 4.0]), ("twice", walk), ("twice", walk), (None, walk),
+    ], "k string, y array<double>")
+
+    def rows(found, *columns):
+        return sorted(str(tuple(row)) for row in found.select("k", "lag", *[F.round(c, 6) for c in columns]).collect())
+
+    acfs = [(0, 1.0), (1, -0.02381), (2, -0.47619)]
+    wanted = [(k, lag, r) for k in ("twice", "twice", None) for lag, r in acfs]
+    wanted += [(k, lag, r) for k, r in (("hole", None), ("nan", nan)) for lag in range(3)]
+    assert rows(ST.acf(series, ["k"]), "acf") == sorted(map(str, wanted))
+    whole = series.where("k is null or k not in ('hole', 'nan')")
+    for most in (5, 40):  # few lags and many are computed in different ways
+        wanted = [(k, *row) for k in ("twice", "twice", None) for row in ((1, 0.004252, -0.02381), (most, None, None))]
+        assert rows(ST.portmanteau(whole, ["k"], (1, most)), "stat", "acf") == sorted(map(str, wanted))
