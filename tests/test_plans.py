@@ -78,7 +78,7 @@ def test_rolling_rates_sort_once_after_each_shuffle(spark, sf001):
     assert [part.count("Sort [") for part in plan.split("Exchange hashpartitioning")] == [1, 1, 0]
 
 
-@pytest.mark.parametrize("test", [stationarity.portmanteau], ids=lambda test: test.__name__)
+@pytest.mark.parametrize("test", [stationarity.acf, stationarity.portmanteau], ids=lambda test: test.__name__)
 def test_values_of_a_series_are_computed_once(spark, test):
     years = F.sequence(F.lit(1), F.lit(20))
     made = spark.range(3).select("id", F.transform(years, lambda t: F.hypot(t, F.col("id"))).alias("y"))
